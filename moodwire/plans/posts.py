@@ -203,16 +203,42 @@ def minute_of(ts: str) -> "F.Column":
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 60) * 60)
 
 
+QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+
+
 def arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per creation minute: rows and approximate 50th, 95th and 99th
-    percentile of the arrival lag in milliseconds (mergeable quantile
-    sketches with relative rank error 1/accuracy)."""
+    """Per creation minute: exact row count and the 50th, 95th and 99th
+    percentile of the arrival lag in milliseconds.
+
+    A mergeable quantile sketch (rank error 1/accuracy) proposes a value
+    per quantile.  When that value is repeated, the share of lags at or
+    below it can overshoot the quantile, so one more aggregation counts,
+    per minute, the lags at or below the proposal and below it and also
+    finds the next lower lag; the value whose count is closer to q times
+    rows is reported.  Both passes combine map-side per minute.
+    """
     lag_ms = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1000.0
-    q = F.percentile_approx(lag_ms, [0.5, 0.95, 0.99], accuracy)
-    per_minute = statuses(spark, base_dir).groupBy(minute_of("created_at").alias("minute")) \
-        .agg(F.count("*").alias("rows"), q.alias("q"))
-    return per_minute.select("minute", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
-                             F.col("q")[2].alias("p99"))
+    lags = statuses(spark, base_dir).select(minute_of("created_at").alias("minute"), lag_ms.alias("lag"))
+    sketch = F.percentile_approx("lag", list(QUANTILES.values()), accuracy)
+    proposals = lags.groupBy("minute").agg(F.count("*").alias("rows"), sketch.alias("q"))
+    proposals = proposals.select("minute", "rows", *[F.col("q")[i].alias(f"{name}_v")
+                                                     for i, name in enumerate(QUANTILES)])
+    checks = []
+    for name in QUANTILES:
+        v = F.col(f"{name}_v")
+        checks += [F.sum(F.when(F.col("lag") <= v, 1).otherwise(0)).alias(f"{name}_le"),
+                   F.sum(F.when(F.col("lag") < v, 1).otherwise(0)).alias(f"{name}_lt"),
+                   F.max(F.when(F.col("lag") < v, F.col("lag"))).alias(f"{name}_below")]
+    counted = lags.join(proposals, "minute").groupBy("minute", "rows", *[f"{n}_v" for n in QUANTILES]) \
+                  .agg(*checks)
+    picks = []
+    for name, q in QUANTILES.items():
+        target = F.col("rows") * q
+        err_v = F.abs(F.col(f"{name}_le") - target)
+        err_below = F.abs(F.col(f"{name}_lt") - target)
+        better_below = F.col(f"{name}_below").isNotNull() & (err_below < err_v)
+        picks.append(F.when(better_below, F.col(f"{name}_below")).otherwise(F.col(f"{name}_v")).alias(name))
+    return counted.select("minute", "rows", *picks)
 
 
 def sentiment_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
