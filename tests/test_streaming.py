@@ -93,3 +93,20 @@ def test_feed_positions_are_durable(spark, sf01, scratch_dir):
     assert positions.read().count() == common.table(spark, sf01, "feed_polls").select("consumer").distinct().count()
     # Served again with the stored positions, the same polls deliver nothing.
     assert feed.serve_latest_feed(spark, sf01, positions_dir=scratch_dir).count() == 0
+
+
+def test_drain_returns_only_new_rows(spark, scratch_dir):
+    feed_dir, consumer = f"{scratch_dir}/feed", f"{scratch_dir}/consumer"
+    schema = "status_id long, created_at timestamp, received_at timestamp, created_sec long, text string, sentiment string"
+
+    def append(ids):
+        rows = [(i, None, None, 0, f"t{i}", "Positive") for i in ids]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(feed_dir)
+
+    append([1, 2])
+    assert sorted(r.status_id for r in jobs.drain_feed(spark, feed_dir, consumer, 1).collect()) == [1, 2]
+    assert jobs.drain_feed(spark, feed_dir, consumer, 2).count() == 0
+    append([3])
+    assert [r.status_id for r in jobs.drain_feed(spark, feed_dir, consumer, 3).collect()] == [3]
+    # A second consumer has its own position and sees everything.
+    assert jobs.drain_feed(spark, feed_dir, f"{scratch_dir}/other", 1).count() == 3
