@@ -9,8 +9,7 @@ can never disagree about which bucket a token lands in.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.text import tokens
@@ -36,26 +35,41 @@ def removed_tokens(token_df: DataFrame, lowered_stop_words: list[str]) -> DataFr
     return token_df.where(F.lower("token").isin(lowered_stop_words))
 
 
-def token_buckets(distinct_tokens: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(token, bucket)`` for a table of distinct tokens, using ``HashingTF``
-    (32-bit MurmurHash3 x86, seed 42, over UTF-8 bytes, non-negative
-    remainder).  Each token is hashed once, however often it occurs."""
-    tf = HashingTF(inputCol="_one_token", outputCol="_one_hot", numFeatures=num_features)
-    hashed = tf.transform(distinct_tokens.select("token", F.array("token").alias("_one_token")))
-    return hashed.select(
-        "token",
-        (F.array_position(vector_to_array("_one_hot"), 1.0) - 1).cast("int").alias("bucket"))
+# The storage form of an ML vector (VectorUDT.sqlType): type 0 is sparse
+# with indices and values, type 1 dense with values only.
+_VECTOR_FORM = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
-def with_buckets(token_df: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Attach each token's bucket.  The vocabulary is hashed once and joined
-    back on the token; AQE broadcasts it when its measured size is small and
-    otherwise splits hot tokens with its skew-join handling."""
-    vocab = token_buckets(token_df.select("token").distinct(), num_features)
-    return token_df.join(vocab, "token")
+def vector_entries(vector: str | Column) -> Column:
+    """The non-zero entries of an ML vector as ``array<struct<bucket, count>>``,
+    read from its storage form, so a sparse vector is never densified."""
+    v = F.col(vector) if isinstance(vector, str) else vector
+    form = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_FORM)["v"]
+    sparse = F.transform(form["indices"], lambda i, k: F.struct(i.alias("bucket"),
+                                                                form["values"][k].alias("count")))
+    dense = F.filter(F.transform(form["values"], lambda x, k: F.struct(k.alias("bucket"), x.alias("count"))),
+                     lambda e: e["count"] != 0)
+    return F.when(form["type"] == 0, sparse).otherwise(dense)
 
 
-def bucket_counts(token_df: DataFrame, id_cols: list[str], num_features: int = NUM_FEATURES) -> DataFrame:
-    """``id_cols, bucket, count``: tokens per bucket per text, repeats counted."""
-    return (with_buckets(token_df, num_features)
-            .groupBy(*id_cols, "bucket").agg(F.count("*").cast("double").alias("count")))
+def token_buckets(distinct_tokens: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``(token, bucket)`` for a table of tokens, using ``HashingTF`` (32-bit
+    MurmurHash3 x86, seed 42, over UTF-8 bytes, non-negative remainder)."""
+    tf = HashingTF(inputCol="_one_token", outputCol="_one_hot", numFeatures=num_features)
+    hashed = tf.transform(distinct_tokens.select("*", F.array("token").alias("_one_token")))
+    return hashed.withColumn("bucket", vector_entries("_one_hot")[0]["bucket"]) \
+                 .drop("_one_token", "_one_hot")
+
+
+def term_counts(df: DataFrame, id_cols: list[str], stop_words: list[str], text_col: str = "text",
+                num_features: int = NUM_FEATURES) -> DataFrame:
+    """``id_cols, bucket, count``: each text's tokens left after stop-word
+    removal, counted per hash bucket by the classifier's own feature stages.
+    Each row is hashed where it lies; nothing is joined or shuffled.  Null
+    text and texts with no remaining tokens give no rows."""
+    from moodwire.operators.model import hashed_features
+    feats = hashed_features(df.where(F.col(text_col).isNotNull()).select(*id_cols, text_col),
+                            stop_words, text_col, num_features)
+    return feats.select(*id_cols, F.explode(vector_entries("features")).alias("e")) \
+                .select(*id_cols, F.col("e.bucket").cast("int").alias("bucket"),
+                        F.col("e.count").cast("double").alias("count"))

@@ -66,7 +66,7 @@ def remove_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remaining tokens of each request counted in 1,000 hash buckets."""
-    return tok.bucket_counts(remove_stopwords(spark, base_dir), ["request_id"])
+    return tok.term_counts(score_requests(spark, base_dir), ["request_id"], common.stop_words(spark, base_dir))
 
 
 def request_text_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,17 +113,15 @@ def bucket_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = tok.without_stop_words(_training_tokens(spark, base_dir),
                                   lower_stop_words(common.stop_words(spark, base_dir)))
     per_token = kept.groupBy("token").agg(F.count("*").alias("n"))
-    with_bucket = per_token.join(tok.token_buckets(per_token.select("token")), "token")
-    return (with_bucket.groupBy("bucket")
+    return (tok.token_buckets(per_token).groupBy("bucket")
             .agg(F.count("*").alias("tokens"), F.sum("n").alias("occurrences"))
             .where(F.col("tokens") >= 2))
 
 
 def training_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hashed term counts of each valid example, one row per bucket used."""
-    kept = tok.without_stop_words(_training_tokens(spark, base_dir),
-                                  lower_stop_words(common.stop_words(spark, base_dir)))
-    return tok.bucket_counts(kept, ["line_id", "label"])
+    return tok.term_counts(common.train_examples(spark, base_dir), ["line_id", "label"],
+                           common.stop_words(spark, base_dir))
 
 
 def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:

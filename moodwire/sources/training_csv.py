@@ -45,14 +45,30 @@ def _field_value(raw: Column) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
+# Unit separator: joins the six captured fields into one string so that a
+# single regular-expression pass both checks and splits a line.
+_JOIN = "\u001f"
+_JOINED = _JOIN.join(f"${i + 1}" for i in range(N_FIELDS))
+
+
 def parse_fields(lines: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the six parsed fields ``c0``..``c5`` (null
-    when the line is malformed) to a table with a ``line`` column."""
+    when the line is malformed) to a table with a ``line`` column.
+
+    The anchored line pattern runs twice per line: once to test it and once
+    to rewrite a well-formed line into its six fields joined by a unit
+    separator.  Should a field itself contain that character, the fields
+    are taken one by one with ``regexp_extract`` instead.
+    """
     body = _without_final_cr(F.col("line"))
     ok = F.coalesce(body.rlike(LINE_PATTERN), F.lit(False))
-    fields = [F.when(ok, _field_value(F.regexp_extract(body, LINE_PATTERN, i + 1))).alias(name)
-              for i, name in enumerate(FIELD_NAMES)]
-    return lines.select("*", ok.alias("well_formed"), *fields)
+    joined = F.split(F.regexp_replace(body, LINE_PATTERN, _JOINED), _JOIN)
+    one_by_one = F.array(*[F.regexp_extract(body, LINE_PATTERN, i + 1) for i in range(N_FIELDS)])
+    raw = F.when(F.size(joined) == N_FIELDS, joined).otherwise(one_by_one)
+    staged = lines.select("*", ok.alias("well_formed")) \
+                  .withColumn("_raw", F.when(F.col("well_formed"), raw))
+    fields = [_field_value(F.col("_raw")[i]).alias(name) for i, name in enumerate(FIELD_NAMES)]
+    return staged.select(*lines.columns, "well_formed", *fields)
 
 
 def label_value(field: str | Column = "c0") -> Column:
