@@ -58,15 +58,17 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     The anchored line pattern runs twice per line: once to test it and once
     to rewrite a well-formed line into its six fields joined by a unit
     separator.  Should a field itself contain that character, the fields
-    are taken one by one with ``regexp_extract`` instead.
+    are taken one by one with ``regexp_extract`` instead.  The match is
+    produced by a generator (``inline``), which filters on the parsed
+    fields cannot be pushed beneath, so later filters (valid lines,
+    rejected lines) never re-run the pattern.
     """
     body = _without_final_cr(F.col("line"))
     ok = F.coalesce(body.rlike(LINE_PATTERN), F.lit(False))
     joined = F.split(F.regexp_replace(body, LINE_PATTERN, _JOINED), _JOIN)
     one_by_one = F.array(*[F.regexp_extract(body, LINE_PATTERN, i + 1) for i in range(N_FIELDS)])
-    raw = F.when(F.size(joined) == N_FIELDS, joined).otherwise(one_by_one)
-    staged = lines.select("*", ok.alias("well_formed")) \
-                  .withColumn("_raw", F.when(F.col("well_formed"), raw))
+    raw = F.when(ok, F.when(F.size(joined) == N_FIELDS, joined).otherwise(one_by_one))
+    staged = lines.select("*", F.inline(F.array(F.struct(ok.alias("well_formed"), raw.alias("_raw")))))
     fields = [_field_value(F.col("_raw")[i]).alias(name) for i, name in enumerate(FIELD_NAMES)]
     return staged.select(*lines.columns, "well_formed", *fields)
 
