@@ -40,16 +40,21 @@ def removed_tokens(token_df: DataFrame, lowered_stop_words: list[str]) -> DataFr
 _VECTOR_FORM = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
-def vector_entries(vector: str | Column) -> Column:
-    """The non-zero entries of an ML vector as ``array<struct<bucket, count>>``,
-    read from its storage form, so a sparse vector is never densified."""
-    v = F.col(vector) if isinstance(vector, str) else vector
-    form = F.from_json(F.to_json(F.struct(v.alias("v"))), _VECTOR_FORM)["v"]
-    sparse = F.transform(form["indices"], lambda i, k: F.struct(i.alias("bucket"),
-                                                                form["values"][k].alias("count")))
-    dense = F.filter(F.transform(form["values"], lambda x, k: F.struct(k.alias("bucket"), x.alias("count"))),
+def vector_entries(df: DataFrame, vector: str, keep: list[str]) -> DataFrame:
+    """One row per non-zero entry of an ML vector column: ``keep`` columns,
+    ``bucket`` and ``count``.  The entries are read from the vector's
+    storage form, so a sparse vector is never densified; the form is
+    computed once per row in its own projection."""
+    form = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR_FORM)["v"]
+    staged = df.select(*keep, form.alias("_form"))
+    f = F.col("_form")
+    sparse = F.arrays_zip(f["indices"].alias("bucket"), f["values"].alias("count"))
+    dense = F.filter(F.transform(f["values"], lambda x, k: F.struct(k.alias("bucket"), x.alias("count"))),
                      lambda e: e["count"] != 0)
-    return F.when(form["type"] == 0, sparse).otherwise(dense)
+    entries = F.when(f["type"] == 0, sparse).otherwise(dense)
+    return staged.select(*keep, F.inline(entries)) \
+                 .withColumn("bucket", F.col("bucket").cast("int")) \
+                 .withColumn("count", F.col("count").cast("double"))
 
 
 def token_buckets(distinct_tokens: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -57,8 +62,7 @@ def token_buckets(distinct_tokens: DataFrame, num_features: int = NUM_FEATURES)
     MurmurHash3 x86, seed 42, over UTF-8 bytes, non-negative remainder)."""
     tf = HashingTF(inputCol="_one_token", outputCol="_one_hot", numFeatures=num_features)
     hashed = tf.transform(distinct_tokens.select("*", F.array("token").alias("_one_token")))
-    return hashed.withColumn("bucket", vector_entries("_one_hot")[0]["bucket"]) \
-                 .drop("_one_token", "_one_hot")
+    return vector_entries(hashed, "_one_hot", [c for c in distinct_tokens.columns]).drop("count")
 
 
 def term_counts(df: DataFrame, id_cols: list[str], stop_words: list[str], text_col: str = "text",
@@ -70,6 +74,4 @@ def term_counts(df: DataFrame, id_cols: list[str], stop_words: list[str], text_c
     from moodwire.operators.model import hashed_features
     feats = hashed_features(df.where(F.col(text_col).isNotNull()).select(*id_cols, text_col),
                             stop_words, text_col, num_features)
-    return feats.select(*id_cols, F.explode(vector_entries("features")).alias("e")) \
-                .select(*id_cols, F.col("e.bucket").cast("int").alias("bucket"),
-                        F.col("e.count").cast("double").alias("count"))
+    return vector_entries(feats, "features", id_cols)

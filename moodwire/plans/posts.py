@@ -3,7 +3,7 @@ scoring of topic posts and per-post summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.operators import topic
@@ -89,11 +89,14 @@ def dedup_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each author's topic rows, distinct posts, first/last creation time and
     share of all topic rows."""
-    per_author = topic_posts(spark, base_dir).groupBy("user_id").agg(
+    kept = topic_posts(spark, base_dir)
+    per_author = kept.groupBy("user_id").agg(
         F.count("*").alias("rows"), F.countDistinct("status_id").alias("posts"),
         F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return per_author.withColumn("share", F.col("rows") / total)
+    # The total is one number, computed by its own map-side combined count,
+    # so the per-author table is never gathered into one partition.
+    total = kept.count()
+    return per_author.withColumn("share", F.col("rows") / F.lit(float(total)))
 
 
 def author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:

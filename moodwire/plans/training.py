@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.config import path_exists, work_dir
@@ -73,9 +73,9 @@ def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     ex = common.train_examples(spark, base_dir)
     per_label = ex.groupBy("label").agg(F.count("*").alias("lines"),
                                         F.countDistinct("text").alias("distinct_texts"))
-    # One row per distinct label: the total is a window over that small table.
+    total = ex.count()
     return per_label.select("label", "lines", "distinct_texts",
-                            (F.col("lines") / F.sum("lines").over(Window.partitionBy())).alias("share"))
+                            (F.col("lines") / F.lit(float(total))).alias("share"))
 
 
 def label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def ingest_new_training_files(spark: SparkSession, lines: DataFrame, root: str)
     new_files = sorted(r.file for r in offered.collect())
     if new_files:
         run_id = hashlib.sha1("\n".join(new_files).encode("utf-8")).hexdigest()[:16]
-        fresh = lines.join(F.broadcast(spark.createDataFrame([(f,) for f in new_files], "file string")),
+        fresh = lines.join(spark.createDataFrame([(f,) for f in new_files], "file string"),
                            "file", "left_semi")
         classified = csv.classify_lines(fresh)
         for path, part in ((f"{examples_root}/run={run_id}",
