@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.config import checkpoint_root
+
 # Copies of one ordering key are numbered in chunks of this many ids, and the
 # chunks are spread over tasks, so even a key repeated by a third of all rows
 # never produces all of its ids in one task.
@@ -21,6 +23,19 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _assign_ranges(df: DataFrame, cols: list[str], n_parts: int) -> DataFrame:
+    """Range-partition on ``cols`` and record each row's range number.
+
+    The ranges come from sampling, and the order rows reach a sample after
+    a shuffle is not fixed, so two evaluations could disagree.  The result
+    is therefore checkpointed (to the shared checkpoint folder) and every
+    later branch reads the same recorded ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(n_parts, *cols).withColumn("_range", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def sequence_numbers(df: DataFrame, order_cols: list[str], carry_cols: list[str] | None = None,
                      out_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number the rows 1..N by ``order_cols`` without a single-task sort.
@@ -36,7 +51,7 @@ def sequence_numbers(df: DataFrame, order_cols: list[str], carry_cols: list[str]
     n_parts = partitions or _partitions(df)
     keys = df.groupBy(*order_cols).agg(F.count("*").alias("_copies"),
                                        *[F.first(c).alias(c) for c in carry_cols])
-    ranged = keys.repartitionByRange(n_parts, *order_cols).withColumn("_range", F.spark_partition_id())
+    ranged = _assign_ranges(keys, order_cols, n_parts)
     in_range = Window.partitionBy("_range").orderBy(*order_cols) \
                      .rowsBetween(Window.unboundedPreceding, -1)
     numbered = ranged.withColumn("_before", F.coalesce(F.sum("_copies").over(in_range), F.lit(0)))
@@ -65,8 +80,7 @@ def previous_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str
     a summary with one row per (group, range).
     """
     n_parts = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n_parts, *group_cols, *order_cols) \
-               .withColumn("_range", F.spark_partition_id())
+    ranged = _assign_ranges(df, [*group_cols, *order_cols], n_parts)
     inner = Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
     with_lag = ranged.withColumn("_lag", F.lag(value).over(inner))
     order_key = F.struct(*order_cols)

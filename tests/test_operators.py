@@ -185,3 +185,17 @@ def test_latest_per_key_picks_greatest_order(spark):
     df = spark.createDataFrame([(1, 5, 9, "x"), (1, 5, 10, "y"), (2, 1, 1, None)], "k int, a int, b int, v string")
     got = {r.k: r.v for r in latest_per_key(df, ["k"], ["a", "b"], ["v"]).collect()}
     assert got == {1: "y", 2: None}
+
+
+def test_json_records_round_trip_with_nulls(spark, scratch_dir):
+    import json
+    from moodwire.plans.store import json_records, write_json_lines
+    # Made-up stored results for the test, with quotes, backslashes and nulls.
+    rows = [(1, 'say "hi" \\ back', "Positive"), (2, None, "Neutral"), (3, "emoji ❤️ caféあ", None)]
+    df = json_records(spark.createDataFrame(rows, "tw_id long, text string, pred string"), "tw_id", "text", "pred")
+    got = {r.tw_id: json.loads(r.json) for r in df.collect()}
+    for tw_id, text, pred in rows:
+        assert got[tw_id] == {"id": tw_id, "text": text, "pred": pred}
+    path = write_json_lines(df, f"{scratch_dir}/out")
+    back = [json.loads(r.value) for r in spark.read.text(path).collect()]
+    assert sorted(b["id"] for b in back) == [1, 2, 3]
