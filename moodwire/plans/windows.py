@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.operators import windows as win
@@ -47,3 +47,14 @@ def window_late_corrections(spark: SparkSession, base_dir: str, grace_seconds: i
     """How each window's topic count grows after the window closed."""
     return win.window_late_corrections(topic_posts(spark, base_dir), grace_seconds) \
               .select("window_start", "window_end", "on_time", "final", "late")
+
+
+def window_sentiment_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each predicted sentiment among a window's distinct topic
+    posts, the mood gauge of the live view.  The per-window total is a
+    window over at most one row per sentiment of that window."""
+    counts = window_sentiment_counts(spark, base_dir)
+    per_window = Window.partitionBy("window_start")
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),
+                         "sentiment", "posts",
+                         (F.col("posts") / F.sum("posts").over(per_window)).alias("share"))

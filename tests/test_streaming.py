@@ -110,3 +110,26 @@ def test_drain_returns_only_new_rows(spark, scratch_dir):
     assert [r.status_id for r in jobs.drain_feed(spark, feed_dir, consumer, 3).collect()] == [3]
     # A second consumer has its own position and sees everything.
     assert jobs.drain_feed(spark, feed_dir, f"{scratch_dir}/other", 1).count() == 3
+
+
+def test_live_pipeline_runs_continuously(spark, sf01, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    statuses = common.table(spark, sf01, "statuses")
+    statuses.write.parquet(landing)
+    queries = jobs.start_live_pipeline(spark, landing, common.sentiment_model(spark, sf01), scratch_dir)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert streams.read_feed(spark, scratch_dir).count() == posts.topic_posts(spark, sf01).count()
+    assert streams.results_store(spark, scratch_dir).read().count() == \
+        posts.topic_posts(spark, sf01).select("status_id").distinct().count()
+
+
+def test_window_sentiment_shares_sum_to_one(spark, sf01):
+    from moodwire.plans import windows
+    shares = windows.window_sentiment_share(spark, sf01).toPandas()
+    sums = shares.groupby("window_start").share.sum()
+    assert ((sums - 1).abs() < 1e-9).all()
