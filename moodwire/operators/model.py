@@ -9,6 +9,8 @@ only driver-side state is the fitted weight matrix.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
@@ -16,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import path_exists
+from moodwire.config import list_dirs, path_exists
 from moodwire.functions.labels import decode_label
 from moodwire.operators.tokens import NUM_FEATURES
 
@@ -99,13 +101,28 @@ def class_probabilities(model: PipelineModel, df: DataFrame, id_cols: list[str],
             .withColumn("label", F.col("label").cast("int")))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save, replacing whatever model the path held."""
-    model.write().overwrite().save(path)
+VERSION_PREFIX = "version-"
+
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save ``model`` as the newest version below ``path`` and return the
+    version's folder.  Earlier versions are kept, so a reader that is still
+    loading one is never disturbed; loading picks the newest."""
+    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}"
+    model.write().save(version)
+    return version
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Load the newest version saved below ``path``, or ``path`` itself when
+    it holds a single saved pipeline.  A path with neither is damaged and
+    raises."""
+    if path_exists(spark, f"{path.rstrip('/')}/metadata"):
+        return PipelineModel.load(path)
+    versions = [d for d in list_dirs(spark, path) if d.startswith(VERSION_PREFIX)]
+    if not versions:
+        raise ValueError(f"no saved model below {path}")
+    return PipelineModel.load(f"{path.rstrip('/')}/{versions[-1]}")
 
 
 def load_or_train(spark: SparkSession, path: str, train) -> tuple[PipelineModel, bool]:
@@ -114,7 +131,7 @@ def load_or_train(spark: SparkSession, path: str, train) -> tuple[PipelineModel,
     read raises, so a damaged model is never silently replaced.
     Returns the model and whether it was trained in this call."""
     if path_exists(spark, path):
-        return load_model(path), False
+        return load_model(spark, path), False
     model = train()
     save_model(model, path)
     return model, True

@@ -47,7 +47,7 @@ def model_reload_predict(spark: SparkSession, base_dir: str, model_path: str | N
     model = common.sentiment_model(spark, base_dir)
     path = model_path or f"{work_dir(spark, 'reload')}/model"
     save_model(model, path)
-    loaded = load_model(path)
+    loaded = load_model(spark, path)
     requests = score_requests(spark, base_dir).select("request_id", "text")
     before = predict(model, requests, out_col="before")
     return predict(loaded, before, out_col="after").select("request_id", "before", "after")

@@ -138,8 +138,9 @@ def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Quarantine invalid lines, fit on all valid lines, save the model
-    (overwriting the path) and predict every valid line with it."""
+    """Quarantine invalid lines, fit on all valid lines, save the model as
+    the newest version at the model path (which replaces the model that
+    loading the path returns) and predict every valid line with it."""
     out_dir = work_dir(spark, "train-model")
     examples_path, _ = write_training_tables(training_lines(spark, base_dir), out_dir)
     examples = spark.read.parquet(examples_path)

@@ -17,7 +17,8 @@ def test_train_model_fits_the_training_lines(spark, sf01, scratch_dir):
     binary = out[out.label.isin([0, 4])]
     names = binary.label.map({0: "Negative", 4: "Positive"})
     assert (binary.predicted == names).mean() >= 0.85
-    assert os.path.isdir(f"{scratch_dir}/model/stages")
+    versions = [d for d in os.listdir(f"{scratch_dir}/model") if d.startswith("version-")]
+    assert len(versions) == 1 and os.path.isdir(f"{scratch_dir}/model/{versions[0]}/stages")
     # One row per valid line.
     assert len(out) == training.ingest_training_csv(spark, sf01, f"{scratch_dir}/ingest").count()
 
