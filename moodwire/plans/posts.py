@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.times import lag_micros, minute_of
 from moodwire.operators import topic
 from moodwire.operators.model import predict
 from moodwire.plans.common import sentiment_model, table
@@ -196,16 +197,11 @@ def keyword_split_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str, max_lag_seconds: int = 60) -> DataFrame:
     """Rows that arrived more than ``max_lag_seconds`` after creation."""
-    lag = F.unix_micros("received_at") - F.unix_micros("created_at")
+    lag = lag_micros("received_at", "created_at")
     return statuses(spark, base_dir).select("status_id", "created_at", "received_at", lag.alias("lag_us")) \
         .where(F.col("lag_us") > max_lag_seconds * 1_000_000)
 
 
-def minute_of(ts: str) -> "F.Column":
-    """The UTC minute of a timestamp, independent of the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 60) * 60)
-
-
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -220,7 +216,7 @@ def arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10
     finds the next lower lag; the value whose count is closer to q times
     rows is reported.  Both passes combine map-side per minute.
     """
-    lag_ms = (F.unix_micros("received_at") - F.unix_micros("created_at")) / 1000.0
+    lag_ms = lag_micros("received_at", "created_at") / 1000.0
     lags = statuses(spark, base_dir).select(minute_of("created_at").alias("minute"), lag_ms.alias("lag"))
     sketch = F.percentile_approx("lag", list(QUANTILES.values()), accuracy)
     proposals = lags.groupBy("minute").agg(F.count("*").alias("rows"), sketch.alias("q"))
