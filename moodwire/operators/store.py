@@ -9,7 +9,9 @@ guarantees without rewriting files that readers may be scanning:
 * last write wins per key;
 * idempotent writes: a write id that was committed before is skipped, so
   replaying a streaming micro-batch or re-running a merge changes nothing;
-* compaction writes the resolved table to a new folder, never in place.
+* compaction writes the resolved table as a new base folder; later reads
+  take the newest base plus only the writes after it, and nothing is ever
+  rewritten in place or deleted.
 
 Resolution is a ``groupBy(key)`` with ``max_by``, which combines map-side,
 so a hot key is reduced before the shuffle.
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodwire.config import path_exists
+from moodwire.config import list_dirs, path_exists
 from moodwire.operators.ordering import sequence_numbers
 
 WRITE_ID = "write_id"
@@ -66,36 +68,79 @@ class KeyedStore:
     def has_write(self, write_id: str) -> bool:
         return path_exists(self.spark, f"{self._write_path(write_id)}/_SUCCESS")
 
-    def upsert(self, rows: DataFrame, write_id: str) -> bool:
+    def upsert(self, rows: DataFrame, write_id: str, consume_on_skip: bool = False) -> bool:
         """Append ``rows`` as write ``write_id`` unless that write already
-        committed.  Returns whether rows were written.  A skipped write still
-        runs ``rows`` through the no-op sink, so a replayed stateful
-        micro-batch commits its state as usual."""
+        committed.  Returns whether rows were written.  With
+        ``consume_on_skip`` a skipped write still runs ``rows`` through the
+        no-op sink, which a replayed stateful micro-batch needs to commit
+        its state."""
         self.create_if_absent()
         if self.has_write(write_id):
-            rows.write.format("noop").mode("overwrite").save()
+            if consume_on_skip:
+                rows.write.format("noop").mode("overwrite").save()
             return False
         rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("append").parquet(self._write_path(write_id))
         return True
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.path}/base"
+
+    def _with_write_id(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(WRITE_ID, T.StringType())])
+
     def log(self) -> DataFrame:
         """Every row ever written, with its write id."""
-        schema = T.StructType(self.schema.fields + [T.StructField(WRITE_ID, T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.log_path)
+        return self.spark.read.schema(self._with_write_id()).parquet(self.log_path)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
+    def _committed_writes(self) -> list[str]:
+        prefix = f"{WRITE_ID}="
+        return [d[len(prefix):] for d in list_dirs(self.spark, self.log_path)
+                if d.startswith(prefix) and self.has_write(d[len(prefix):])]
+
+    def _latest_base(self) -> str | None:
+        prefix = f"{WRITE_ID}="
+        bases = [d[len(prefix):] for d in list_dirs(self.spark, self.base_path)
+                 if d.startswith(prefix) and path_exists(self.spark, f"{self.base_path}/{d}/_SUCCESS")]
+        return max(bases) if bases else None
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
         cols = [f.name for f in self.schema.fields]
         order = F.struct(F.col(WRITE_ID), *[F.col(c) for c in self.order_cols])
-        latest = (self.log().groupBy(*self.key_cols)
-                  .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_row")))
-        return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-    def compact(self, target_path: str) -> str:
-        """Write the resolved table to a new folder and return its path."""
-        self.read().write.mode("errorifexists").parquet(target_path)
-        return target_path
+        latest = (rows.groupBy(*self.key_cols)
+                  .agg(F.max_by(F.struct(*[F.col(c) for c in cols + [WRITE_ID]]), order).alias("_row")))
+        return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols + [WRITE_ID]])
+
+    def _current(self) -> DataFrame:
+        """Latest base (if any) plus the log writes after it, unresolved."""
+        base_id = self._latest_base()
+        if base_id is None:
+            return self.log()
+        base = self.spark.read.schema(self._with_write_id()).parquet(
+            f"{self.base_path}/{WRITE_ID}={base_id}")
+        # The write id is a partition column, so later writes are found by
+        # partition pruning; the base rows keep the id of the write they came from.
+        return base.unionByName(self.log().where(F.col(WRITE_ID) > F.lit(base_id)))
+
+    def read(self) -> DataFrame:
+        """The latest row of every key."""
+        return self._resolve(self._current()).drop(WRITE_ID)
+
+    def compact(self) -> str | None:
+        """Write the resolved table up to the newest committed write as a new
+        base, so later reads skip the log folders it covers.  Nothing is
+        deleted; compacting twice at the same write adds nothing.  Returns
+        the write id the base covers."""
+        writes = self._committed_writes()
+        if not writes:
+            return None
+        upto = max(writes)
+        target = f"{self.base_path}/{WRITE_ID}={upto}"
+        if not path_exists(self.spark, f"{target}/_SUCCESS"):
+            current = self._current().where(F.col(WRITE_ID) <= F.lit(upto))
+            self._resolve(current).write.mode("append").parquet(target)
+        return upto
 
 
 def latest_per_key(df: DataFrame, key_cols: list[str], order_cols: list[str],

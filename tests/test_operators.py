@@ -163,7 +163,16 @@ def test_keyed_store_upsert_latest_wins_and_is_idempotent(spark, scratch_dir):
     got = {r.status_id: (r.text, r.sentiment) for r in st.read().collect()}
     assert got == {1: ("a2", "Positive"), 2: ("b", None)}
     assert st.log().count() == 3
-    assert spark.read.schema(schema).parquet(st.compact(f"{scratch_dir}/compacted")).count() == 2
+    assert st.compact() == write_id_for(2)
+    assert st.compact() == write_id_for(2)
+    third = first.where("status_id = 2").withColumn("text", F.lit("b3")).withColumn("received_at", ts(F.lit(9)))
+    st.upsert(third, write_id_for(3))
+    got = {r.status_id: (r.text, r.sentiment) for r in st.read().collect()}
+    assert got == {1: ("a2", "Positive"), 2: ("b3", None)}
+    # The log is never pruned; the base covers writes up to the second.
+    assert st.log().count() == 4
+    base = spark.read.schema(schema).parquet(f"{scratch_dir}/base/write_id={write_id_for(2)}")
+    assert base.count() == 2
 
 
 def test_first_n_and_pages(spark):

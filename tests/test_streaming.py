@@ -133,3 +133,21 @@ def test_window_sentiment_shares_sum_to_one(spark, sf01):
     shares = windows.window_sentiment_share(spark, sf01).toPandas()
     sums = shares.groupby("window_start").share.sum()
     assert ((sums - 1).abs() < 1e-9).all()
+
+
+def test_results_upsert_compacts_and_reads_the_same(spark, sf01, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    statuses = common.table(spark, sf01, "statuses")
+    model = common.sentiment_model(spark, sf01)
+    arrival = F.unix_micros("received_at")
+    cut = statuses.select(F.percentile_approx(arrival, 0.5)).first()[0]
+    store = streams.results_store(spark, scratch_dir)
+    for part in (arrival <= cut, arrival > cut):
+        statuses.where(part).write.mode("append").parquet(landing)
+        jobs.start_feed_append(jobs.post_stream(spark, landing), model, f"{scratch_dir}/feed",
+                               f"{scratch_dir}/ck/feed").awaitTermination()
+        jobs.start_results_upsert(spark, f"{scratch_dir}/feed", store, f"{scratch_dir}/ck/results",
+                                  compact_every=1).awaitTermination()
+    assert os.path.isdir(f"{scratch_dir}/results/base")
+    expected = posts.topic_posts(spark, sf01).select("status_id").distinct().count()
+    assert store.read().count() == expected
