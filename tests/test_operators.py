@@ -208,3 +208,28 @@ def test_json_records_round_trip_with_nulls(spark, scratch_dir):
     path = write_json_lines(df, f"{scratch_dir}/out")
     back = [json.loads(r.value) for r in spark.read.text(path).collect()]
     assert sorted(b["id"] for b in back) == [1, 2, 3]
+
+
+def test_read_csv_lines_numbers_lines_exactly(spark, scratch_dir):
+    import os
+    from moodwire.config import checkpoint_root
+    checkpoint_root(spark)
+    os.makedirs(f"{scratch_dir}/csv")
+    # Made-up training files for the test; the second has CR LF line ends.
+    first = ['"0","1","d","q","u","bad day"', '"4","2","d","q","u","good"'] + \
+            [f'"4","{i}","d","q","u","line {i}"' for i in range(3, 5003)]
+    with open(f"{scratch_dir}/csv/a.csv", "w", newline="") as fh:
+        fh.write("\n".join(first) + "\n")
+    with open(f"{scratch_dir}/csv/b.csv", "w", newline="") as fh:
+        fh.write('"polarity","id","date","query","user","text"\r\n"0","9","d","q","u","meh"\r\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = csv.read_csv_lines(spark, f"{scratch_dir}/csv")
+        got = {(r.file, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == len(first) + 2
+    assert all(got[("a.csv", i + 1)] == l for i, l in enumerate(first))
+    assert got[("b.csv", 2)] == '"0","9","d","q","u","meh"\r'
+    valid = {r.text for r in csv.valid_examples(lines).collect()}
+    assert "meh" in valid and "bad day" in valid and len(valid) == len(first) + 1

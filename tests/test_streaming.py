@@ -151,3 +151,12 @@ def test_results_upsert_compacts_and_reads_the_same(spark, sf01, scratch_dir):
     assert os.path.isdir(f"{scratch_dir}/results/base")
     expected = posts.topic_posts(spark, sf01).select("status_id").distinct().count()
     assert store.read().count() == expected
+
+
+def test_json_landing_files_stream_like_parquet(spark, sf01, scratch_dir):
+    statuses = common.table(spark, sf01, "statuses")
+    statuses.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch_dir}/landing")
+    stream = jobs.post_stream(spark, f"{scratch_dir}/landing", file_format="json")
+    jobs.start_copy(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    got = spark.read.schema(STATUS_SCHEMA).parquet(f"{scratch_dir}/out")
+    assert spark_rows(got) == spark_rows(statuses)
