@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from moodwire.config import work_dir
 from moodwire.functions.text import tokens
 from moodwire.operators import tokens as tok
-from moodwire.operators.model import (class_probabilities, fit_sentiment_model, load_model,
-                                      load_or_train, predict, save_model)
+from moodwire.operators.model import class_probabilities, load_model, load_or_train, predict, save_model
 from moodwire.plans import common
 from moodwire.sources.stop_words import lower_stop_words
 
@@ -36,8 +35,7 @@ def load_or_train_model(spark: SparkSession, base_dir: str, model_path: str | No
     """Load the model at ``model_path`` if it exists, else train and save it
     there; then score every request."""
     path = model_path or f"{work_dir(spark, 'load-or-train')}/model"
-    model, _ = load_or_train(spark, path, lambda: fit_sentiment_model(
-        common.train_examples(spark, base_dir), common.stop_words(spark, base_dir)))
+    model, _ = load_or_train(spark, path, lambda: common.sentiment_model(spark, base_dir))
     return predict(model, score_requests(spark, base_dir)).select("request_id", "sentiment")
 
 

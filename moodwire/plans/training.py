@@ -125,10 +125,12 @@ def training_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the multinomial classifier on hashed term counts and report its
-    fitted parameters: one row per class and feature with its coefficient,
-    plus the intercepts (``feature`` null)."""
-    model = fit_sentiment_model(common.train_examples(spark, base_dir), common.stop_words(spark, base_dir))
+    """Fit the multinomial classifier on hashed term counts (the session's
+    fitted classifier, fitted here if it was not yet) and report its
+    parameters: one row per class and feature with a non-zero coefficient,
+    plus the intercepts (``feature`` null).  The table is the model's weight
+    matrix, bounded by classes times features."""
+    model = common.sentiment_model(spark, base_dir)
     lr = model.stages[-1]
     coef = lr.coefficientMatrix.toArray()
     rows = [(int(c), int(f), float(coef[c, f])) for c in range(coef.shape[0])
