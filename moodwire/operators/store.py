@@ -112,20 +112,45 @@ class KeyedStore:
                   .agg(F.max_by(F.struct(*[F.col(c) for c in cols + [WRITE_ID]]), order).alias("_row")))
         return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols + [WRITE_ID]])
 
-    def _current(self) -> DataFrame:
-        """Latest base (if any) plus the log writes after it, unresolved."""
+    def _base(self, base_id: str) -> DataFrame:
+        return self.spark.read.schema(self._with_write_id()).parquet(
+            f"{self.base_path}/{WRITE_ID}={base_id}")
+
+    def _writes_between(self, after: str | None, upto: str | None = None) -> DataFrame:
+        """Log rows of the writes after ``after`` and up to ``upto``.  The
+        write id is a partition column, so this prunes log folders."""
+        rows = self.log()
+        if after is not None:
+            rows = rows.where(F.col(WRITE_ID) > F.lit(after))
+        if upto is not None:
+            rows = rows.where(F.col(WRITE_ID) <= F.lit(upto))
+        return rows
+
+    def _resolved(self, upto: str | None = None) -> DataFrame:
+        """The latest row of every key, with its write id, counting the
+        writes up to ``upto`` (all writes when None).
+
+        The newest base already holds one row per key, and any later write
+        of a key wins over it because the write id leads the ordering.  So
+        only the writes after the base are resolved by a shuffle; base rows
+        are kept when their key has no later write, by an anti-join against
+        those writes' keys (small when the base is recent, so AQE can
+        broadcast them) and the base itself is never shuffled.
+        """
         base_id = self._latest_base()
+        if base_id is not None and upto is not None and base_id > upto:
+            base_id = None
+        later = self._resolve(self._writes_between(base_id, upto))
         if base_id is None:
-            return self.log()
-        base = self.spark.read.schema(self._with_write_id()).parquet(
-            f"{self.base_path}/{WRITE_ID}={base_id}")
-        # The write id is a partition column, so later writes are found by
-        # partition pruning; the base rows keep the id of the write they came from.
-        return base.unionByName(self.log().where(F.col(WRITE_ID) > F.lit(base_id)))
+            return later
+        base = self._base(base_id)
+        keys = later.select(*[F.col(k).alias(f"_later_{k}") for k in self.key_cols])
+        same_key = [base[k].eqNullSafe(keys[f"_later_{k}"]) for k in self.key_cols]
+        return base.join(keys, same_key, "left_anti").unionByName(later)
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        return self._resolve(self._current()).drop(WRITE_ID)
+        return self._resolved().drop(WRITE_ID)
 
     def compact(self) -> str | None:
         """Write the resolved table up to the newest committed write as a new
@@ -138,8 +163,7 @@ class KeyedStore:
         upto = max(writes)
         target = f"{self.base_path}/{WRITE_ID}={upto}"
         if not path_exists(self.spark, f"{target}/_SUCCESS"):
-            current = self._current().where(F.col(WRITE_ID) <= F.lit(upto))
-            self._resolve(current).write.mode("append").parquet(target)
+            self._resolved(upto).write.mode("append").parquet(target)
         return upto
 
 

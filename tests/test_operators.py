@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodwire.functions.labels import class_tag, decode_label
 from moodwire.functions.text import clean_text, tokens
@@ -175,6 +176,22 @@ def test_keyed_store_upsert_latest_wins_and_is_idempotent(spark, scratch_dir):
     assert base.count() == 2
 
 
+def test_keyed_store_matches_last_write_wins_across_compactions(spark, scratch_dir):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    st = KeyedStore(spark, scratch_dir, schema, ["k"]).create_if_absent()
+    rnd = random.Random(11)
+    expected = {}
+    for n in range(1, 7):
+        # Keys repeat across writes, and None stands for a missing key.
+        batch = {rnd.choice([None, 1, 2, 3, 4, 5, 6]): f"w{n}-{i}" for i in range(4)}
+        st.upsert(spark.createDataFrame(list(batch.items()), schema), write_id_for(n))
+        expected.update(batch)
+        if n in (2, 5):
+            st.compact()
+        got = sorted(((r.k, r.v) for r in st.read().collect()), key=lambda kv: (kv[0] is not None, kv[0] or 0))
+        assert got == sorted(expected.items(), key=lambda kv: (kv[0] is not None, kv[0] or 0))
+
+
 def test_first_n_and_pages(spark):
     import pytest
     df = spark.createDataFrame([(k, f"t{k}") for k in random.Random(3).sample(range(1000), 120)],
