@@ -153,6 +153,26 @@ def test_results_upsert_compacts_and_reads_the_same(spark, sf01, scratch_dir):
     assert store.read().count() == expected
 
 
+def test_window_count_store_compacts_and_reads_the_same(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    # Made-up arrivals for the test, one file per trigger; later files update
+    # windows that earlier batches already counted.
+    _land(spark, landing, [[(1, 1), (2, 20)], [(3, 50), (4, 70)], [(5, 10), (6, 95)]])
+    results = []
+    for every in (0, 1):
+        root = f"{scratch_dir}/run{every}"
+        counts = jobs.watermarked_window_counts(jobs.post_stream(spark, landing, max_files_per_trigger=1))
+        store = streams.window_count_store(spark, root)
+        jobs.start_window_counts(counts, store, f"{root}/ck", compact_every=every).awaitTermination()
+        results.append(sorted((r.window_start, r.rows) for r in store.read().collect()))
+    assert os.path.isdir(f"{scratch_dir}/run1/counts/base")
+    assert results[0] and results[0] == results[1]
+    # Post 5 (second 10) lands last and is still counted in its windows.
+    by_start = dict(results[1])
+    assert sum(by_start.values()) == 6 * 4
+
+
 def test_json_landing_files_stream_like_parquet(spark, sf01, scratch_dir):
     statuses = common.table(spark, sf01, "statuses")
     statuses.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch_dir}/landing")
