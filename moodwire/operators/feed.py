@@ -9,6 +9,8 @@ each feed row meets the polls whose interval holds its arrival time.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +32,40 @@ def poll_intervals(polls: DataFrame, shared: bool = False) -> DataFrame:
     return out
 
 
+def typical_interval_seconds(intervals: DataFrame, lo: str = "since", hi: str = "polled_at",
+                             fallback: int = 60) -> int:
+    """Whole seconds of the median bounded interval, at least one.
+
+    The interval join compares a feed row with every interval overlapping
+    its time bucket, so buckets about as long as a typical interval keep
+    that to roughly two intervals per consumer; the exact bounds are checked
+    afterwards, so the bucket size changes the work, never the result.  One
+    approximate median over the polls, which are far fewer than feed rows.
+    """
+    length = (F.unix_micros(hi) - F.unix_micros(lo)) / 1_000_000
+    median = (intervals.where(F.col(lo).isNotNull())
+              .select(F.percentile_approx(length, 0.5, 1000).alias("m")).first()["m"])
+    if median is None:
+        return fallback
+    return max(1, math.ceil(median))
+
+
 def deliveries(feed: DataFrame, polls: DataFrame, shared: bool = False,
-               bucket_seconds: int = 60) -> DataFrame:
+               bucket_seconds: int | None = None) -> DataFrame:
     """One row per poll and delivered feed row.
 
     Per consumer (``shared=False``) each consumer keeps its own position;
     with ``shared=True`` one queue is emptied by whichever client polls
     first.  Feed rows after the last poll are never delivered; repeated
-    feed rows are delivered as often as they occur.
+    feed rows are delivered as often as they occur.  The join's time
+    buckets are ``bucket_seconds`` long, by default the typical interval.
     """
     intervals = poll_intervals(polls, shared).select("poll_id", "consumer", "since", "polled_at")
-    return interval_join(feed, "received_at", intervals, "since", "polled_at", bucket_seconds)
+    bucket = bucket_seconds or typical_interval_seconds(intervals)
+    return interval_join(feed, "received_at", intervals, "since", "polled_at", bucket)
 
 
-def delivery_stats(feed: DataFrame, polls: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def delivery_stats(feed: DataFrame, polls: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Per consumer: polls, rows delivered, empty polls and largest batch."""
     per_poll = (deliveries(feed.select("received_at"), polls, bucket_seconds=bucket_seconds)
                 .groupBy("poll_id").agg(F.count("*").alias("batch")))
