@@ -22,11 +22,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "moodwire",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` is left to the cluster's own setting unless given:
+    it should grow with the data (a few hundred MB per shuffle partition),
+    and AQE merges partitions that turn out small.  Local runs pass the
+    core count.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
