@@ -207,6 +207,19 @@ def test_first_n_and_pages(spark):
     assert page(df, 9, 25).count() == 0
 
 
+def test_deep_pages_equal_top_n_pages(spark, monkeypatch):
+    """Pages past the top-n cut are numbered by distributed sequence numbers;
+    both ways give the same rows and positions."""
+    import moodwire.operators.store as store_ops
+    df = spark.createDataFrame([(k, f"t{k}") for k in random.Random(5).sample(range(5000), 300)],
+                               "tw_id long, tw_text string")
+    shallow = {p: [tuple(r) for r in page(df, p, 40).orderBy("position").collect()] for p in (1, 4, 8, 9)}
+    monkeypatch.setattr(store_ops, "TOP_N_PAGE_LIMIT", 10)
+    deep = {p: [tuple(r) for r in page(df, p, 40).orderBy("position").collect()] for p in (1, 4, 8, 9)}
+    assert deep == shallow
+    assert len(deep[8]) == 20 and deep[9] == []
+
+
 def test_latest_per_key_picks_greatest_order(spark):
     df = spark.createDataFrame([(1, 5, 9, "x"), (1, 5, 10, "y"), (2, 1, 1, None)], "k int, a int, b int, v string")
     got = {r.k: r.v for r in latest_per_key(df, ["k"], ["a", "b"], ["v"]).collect()}
