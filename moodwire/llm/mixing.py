@@ -101,7 +101,8 @@ def copies_to_take(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     A document is due target / source_size copies.  The whole part is certain.
     The fraction is rounded by :func:`pivot_groups` in groups of bounded size;
     the documents that groups leave open meet in a tree of groups until one
-    per source is left, which is drawn by its fraction.  Groups follow from
+    per source is left.  It goes to the nearest whole number, so a source's
+    words miss their target by half a document at most.  Groups follow from
     ids and counts alone, so reruns agree on any cluster.
     """
     targets = materialize(source_targets(sizes, weights, most), "source-targets")
@@ -125,8 +126,7 @@ def copies_to_take(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
             break
         branches = -(-branches // FAN_IN)
         rows = rows.withColumn("branch", F.pmod("dealt", F.lit(branches)))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(SEED + 1)), F.lit(1_000_003)) / 1_000_003
-    rounded.append(rows.withColumn("part", F.when(draw < F.col("part"), 1.0).otherwise(0.0)))
+    rounded.append(rows.withColumn("part", F.round("part")))
     out = rounded[0]
     for more in rounded[1:]:
         out = out.unionByName(more)

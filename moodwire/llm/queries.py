@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.lines import drop_shared_lines
 from moodwire.llm.mixing import copies_to_take, document_sizes
+from moodwire.llm.near_duplicates import near_duplicate_groups
+from moodwire.llm.neighbours import nearest_neighbours
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.search import exact_top_k
 from moodwire.sources.tables import read_table
@@ -37,3 +39,14 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, base_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group by two-word shingles."""
+    return near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words=2)
+
+
+def neighbour_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth vector."""
+    rows = read_table(spark, base_dir, "embeddings")
+    return nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
