@@ -18,8 +18,9 @@ BANDS, ROWS = 32, 5
 # all but one in 300,000, and its signatures agree below this share as rarely.
 SIGNATURE_SLACK = 0.16
 CACHED_WORDS = 500_000
-SKETCH = ("doc_id long, n_shingles long, low long, high long, bands array<long>, signature array<int>, "
-          "shingles binary")
+# First every document gets its keys; only those that share one get the rest.
+KEYS = "doc_id long, n_shingles long, low long, high long, bands array<long>"
+DETAILS = "doc_id long, n_shingles long, signature array<int>, shingles binary"
 
 
 class WordHashes(dict):
@@ -50,8 +51,10 @@ def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(joined)
 
 
-def sketch(width: int):
-    """Shingle set, digest, MinHash signature and band keys of each text."""
+def sketch(width: int, schema: str):
+    """Shingle set, digest, MinHash signature and band keys of each text, as
+    far as ``schema`` names them."""
+    names = [column.split()[0] for column in schema.split(", ")]
     rng = np.random.default_rng(20_231)
     factors = rng.integers(0, 2 ** 64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
     shifts = rng.integers(0, 2 ** 64, BANDS * ROWS, dtype=np.uint64)
@@ -79,7 +82,7 @@ def sketch(width: int):
                     "high": [int.from_bytes(d[8:], "little", signed=True) for d in digests],
                     "bands": list(keys.view(np.int64)),
                     "signature": list((minima >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    "shingles": [s.tobytes() for s in sets]})
+                    "shingles": [s.tobytes() for s in sets]})[names]
     return run
 
 
@@ -193,22 +196,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     always kept.  Repeated rows get equal results.  An empty table gives an
     empty one.
     """
-    sketches = materialize(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-                           .mapInPandas(sketch(shingle_words), SKETCH), "sketches")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    sketches = materialize(texts.mapInPandas(sketch(shingle_words, KEYS), KEYS), "sketches")
     classes = materialize(sketches.where("n_shingles > 0").groupBy("low", "high").agg(F.min("doc_id").alias("first")),
                           "copy-classes")
     firsts = classes.where("first is not null").select(F.col("first").alias("doc_id"))
     rows = sketches.select("doc_id", F.posexplode("bands").alias("band", "key")).join(firsts, "doc_id")
-    buckets = materialize(rows.groupBy("band", "key").agg(F.count_distinct("doc_id").alias("n")).where("n > 1"),
+    buckets = materialize(rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1"),
                           "band-buckets")
     members = materialize(rows.join(buckets, ["band", "key"]), "bucket-members")
-    known = members.groupBy("doc_id").agg(F.sum("n").alias("seen"))
+    known = materialize(members.groupBy("doc_id").agg(F.sum("n").alias("seen")), "candidates")
     hubs = members.join(known, "doc_id").groupBy("band", "key") \
         .agg(F.max(F.struct("seen", "doc_id"))["doc_id"].alias("hub"))
     pairs = materialize(members.join(materialize(hubs, "hubs"), ["band", "key"]).where("doc_id <> hub")
                         .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
-    unique = sketches.join(known.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    unique = materialize(unique.select("doc_id", "n_shingles", "signature", "shingles"), "candidates")
+    unique = materialize(texts.join(known.select("doc_id"), "doc_id")
+                         .mapInPandas(sketch(shingle_words, DETAILS), DETAILS).dropDuplicates(["doc_id"]), "candidate-sets")
     links = materialize(confirmed(pairs, unique, percent), "links")
     families = labelled(labelled(unique.select("doc_id"), pairs, "family"), links, "component")
     more = missed_links(materialize(families, "families"), unique, percent)

@@ -11,6 +11,7 @@ from moodwire.llm.near_duplicates import near_duplicate_groups
 from moodwire.llm.neighbours import nearest_neighbours
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.search import exact_top_k
+from moodwire.llm.toxicity import toxicity_scores
 from moodwire.sources.tables import read_table
 
 
@@ -50,3 +51,8 @@ def neighbour_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty nearest vectors found for every twentieth vector."""
     rows = read_table(spark, base_dir, "embeddings")
     return nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled ones."""
+    return toxicity_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
