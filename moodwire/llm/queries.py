@@ -10,6 +10,7 @@ from moodwire.llm.mixing import copies_to_take, document_sizes
 from moodwire.llm.near_duplicates import near_duplicate_groups
 from moodwire.llm.neighbours import nearest_neighbours
 from moodwire.llm.packing import pack_documents
+from moodwire.llm.passages import remove_repeated_passages
 from moodwire.llm.search import exact_top_k
 from moodwire.llm.toxicity import toxicity_scores
 from moodwire.sources.tables import read_table
@@ -56,3 +57,9 @@ def neighbour_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled ones."""
     return toxicity_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document keeps after passages of 400 repeated bytes are cut."""
+    out = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
