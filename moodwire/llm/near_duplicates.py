@@ -221,3 +221,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .withColumn("component_id", F.coalesce("component_id", "doc_id")) \
         .select("doc_id", "n_shingles", "component_id",
                 (F.col("doc_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with
+    the smallest doc_id.  Rows that share an id are one document and stay or go
+    together; rows with a null id stay."""
+    groups = near_duplicate_groups(docs, shingle_words, percent)
+    ids = materialize(groups.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept")), "kept-documents")
+    return docs.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

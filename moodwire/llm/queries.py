@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.llm.html_text import extract_main_text
 from moodwire.llm.lines import drop_shared_lines
 from moodwire.llm.mixing import copies_to_take, document_sizes
 from moodwire.llm.near_duplicates import near_duplicate_groups
@@ -63,3 +64,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document keeps after passages of 400 repeated bytes are cut."""
     out = remove_repeated_passages(read_table(spark, base_dir, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_main_text(read_table(spark, base_dir, "pages")).select("page_id", "url", "text", "n_chars")
