@@ -17,7 +17,7 @@ BANDS, ROWS = 32, 5
 # A pair at the threshold shares a band with a probability of 1 - (1 - 0.8^5)^32,
 # all but one in 300,000, and its signatures agree below this share as rarely.
 SIGNATURE_SLACK = 0.16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 # First every document gets its keys; only those that share one get the rest.
 KEYS = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 DETAILS = "doc_id long, n_shingles long, signature array<int>, shingles binary"

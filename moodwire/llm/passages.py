@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,24 +18,34 @@ from moodwire.llm.suffixes import suffix_array
 BLOCK = 1 << 20            # bytes of a text looked at together
 GROUP_REGIONS = 2048       # regions sorted together, on average
 FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2 ** 64)
 REGION = "text_a long, text_b long, first long, last long, anchor long, region long, times int"
 FOUND = "anchor long, region long, first long, last long, passage long"
 
 
+@lru_cache(maxsize=32)
+def powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(size, base, dtype=np.uint64)])
+
+
 class RollingHash:
     """64-bit hashes of any substrings, from running sums of weighted bytes."""
 
     codes = np.random.default_rng(20_231).integers(0, 2 ** 64, 256, dtype=np.uint64)
 
     def __init__(self, text: bytes):
-        step = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(text), factor % 2 ** 64, dtype=np.uint64)])
-        self.back = step(pow(FACTOR, -1, 2 ** 64))
-        weighted = self.codes[np.frombuffer(text, dtype=np.uint8)] * step(FACTOR)[:-1]
-        self.sums = np.r_[np.uint64(0), np.cumsum(weighted, dtype=np.uint64)]
+        size = 1 << max(12, len(text).bit_length())
+        self.back = powers(INVERSE, size)
+        self.sums = np.zeros(len(text) + 1, dtype=np.uint64)
+        np.cumsum(self.codes[np.frombuffer(text, dtype=np.uint8)] * powers(FACTOR, size)[:len(text)], out=self.sums[1:])
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
+    def grams(self, size: int) -> np.ndarray:
+        """Hashes of all substrings of one size."""
+        return mixed((self.sums[size:] - self.sums[:-size]) * self.back[:len(self.sums) - size])
+
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     span = 1
@@ -52,22 +63,28 @@ def anchored_regions(length: int, gram: int):
     """
     width = length - gram + 1
 
+    def regions(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+        for at in range(0, len(text) - length + 1, BLOCK):
+            block = text[at:at + BLOCK + length - 1]
+            grams = RollingHash(block).grams(gram)
+            anchors = sliding_minimum(grams, width)
+            first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+            last = np.r_[first[1:], len(anchors)] - 1
+            ends = list(zip(first.tolist(), last.tolist()))
+            yield (at + first, at + last, anchors[first],
+                   np.array([xxhash.xxh3_64_intdigest(block[a:b + length]) for a, b in ends], dtype=np.uint64),
+                   np.array([np.count_nonzero(grams[a:b + width] == anchors[a]) for a, b in ends]))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text_a, text_b, text in batch.itertuples(index=False, name=None):
-                for at in range(0, len(text) - length + 1, BLOCK):
-                    block = text[at:at + BLOCK + length - 1]
-                    spots = np.arange(len(block) - gram + 1)
-                    grams = RollingHash(block).between(spots, spots + gram)
-                    anchors = sliding_minimum(grams, width)
-                    first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-                    last = np.r_[first[1:], len(anchors)] - 1
-                    yield pd.DataFrame({
-                        "text_a": text_a, "text_b": text_b, "first": at + first, "last": at + last,
-                        "anchor": anchors[first].view(np.int64),
-                        "region": np.array([xxhash.xxh3_64_intdigest(block[a:b + length]) for a, b in zip(first, last)],
-                                           dtype=np.uint64).view(np.int64),
-                        "times": [np.count_nonzero(grams[a:b + width] == anchors[a]) for a, b in zip(first, last)]})
+            for at in range(0, len(batch), 512):
+                part = batch.iloc[at:at + 512]
+                found = [list(regions(text)) for text in part["body"]]
+                sizes = [sum(len(block[0]) for block in blocks) for blocks in found]
+                first, last, anchor, region, times = map(np.concatenate, zip(*[b for blocks in found for b in blocks]))
+                yield pd.DataFrame({
+                    "text_a": np.repeat(part["text_a"].to_numpy(), sizes), "text_b": np.repeat(part["text_b"].to_numpy(), sizes),
+                    "first": first, "last": last, "anchor": anchor.view(np.int64), "region": region.view(np.int64), "times": times})
     return run
 
 

@@ -13,7 +13,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 def tokenizer_dir(path: str | None) -> str:
