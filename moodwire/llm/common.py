@@ -47,3 +47,14 @@ def join_spread(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by:
     for k in keys:
         match = match & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
     return left.join(right, match, how).drop("_part", "_to", *[f"_key_{k}" for k in keys])
+
+
+def hashed_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows, the same ones on every run, chosen by a hash of ``key``.
+
+    About twice as many pass the first filter, so no task sends more than its
+    share to the driver, however many tasks there are.
+    """
+    share = min(1.0, (2 * n + 100) / max(1, rows.count()))
+    order = F.xxhash64(key)
+    return rows.where(F.pmod(order, F.lit(1 << 40)) < int(share * (1 << 40))).orderBy(order, key).limit(n)

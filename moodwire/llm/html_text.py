@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.boosting import BoostedTrees
+from moodwire.llm.common import hashed_sample
 
 # Words in class names and ids that tell what a part of a page is for.
 PARTS = {
@@ -294,8 +295,8 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 200, sample_chars: i
     rows give equal texts, and an empty table gives an empty one.
     """
     marked = F.regexp_extract(html_col, r"(?is)<article[^>]*>(.*?)</article>", 1)
-    sample = pages.where(F.col(html_col).contains("<article")).orderBy(F.xxhash64(html_col)).limit(sample_pages) \
-                  .select(F.substring(marked, 1, sample_chars).alias("article")).collect()
+    sample = hashed_sample(pages.where(F.col(html_col).contains("<article")), html_col, sample_pages) \
+        .select(F.substring(marked, 1, sample_chars).alias("article")).collect()
     trees = fitted_trees(tuple(sorted(row.article for row in sample)))
 
     def read(html: pd.Series) -> pd.Series:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,10 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.common import materialize
-from moodwire.llm.search import exact_top_k, inner_products, matrix, merge_top_lists, tile_top_k, usable
-
-BLOCK_ROWS, TILE_QUERIES = 8192, 2048
+from moodwire.llm.common import hashed_sample, materialize
+from moodwire.llm.search import (SHARD_ROWS, TILE_QUERIES, exact_top_k, inner_products, matrix, merge_top_lists,
+                                  tile_top_k, usable)
 
 
 def fitted(vectors: np.ndarray, width: int, norm: float) -> np.ndarray:
@@ -105,8 +105,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     of their ids, and every row is filed under its leaf.  At most
     ``calibration_queries`` queries are answered exactly over all rows, which
     shows how many leaves a query must visit.  All queries then visit that
-    many, in best-bin-first order.  Full leaves are searched in blocks, so a
-    vector repeated many times does not end in one task.
+    many, in best-bin-first order.  Leaves are searched in shards of bounded
+    size, so a vector repeated many times does not end in one task.
 
     A row never matches a query of its own id, and ties go to the smaller id.
     Vectors that are null, zero or hold null or non-finite components take no
@@ -127,8 +127,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     if facts.width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width, norm = facts
-    by_hash = lambda df, key, n: df.orderBy(F.xxhash64(key), key).limit(n).toPandas()
-    tree = KMeansTree(fitted(matrix(by_hash(data, "vec_id", sample_rows)["vector"]), width, norm))
+    tree = KMeansTree(fitted(matrix(hashed_sample(data, "vec_id", sample_rows).toPandas()["vector"]), width, norm))
 
     def file_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,7 +138,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
         return tree.distances(lifted)
 
     index = materialize(data.mapInPandas(file_rows, "vec_id long, vector array<double>, leaf long"), "vector-index")
-    trial = by_hash(asked, "query_id", calibration_queries)
+    trial = hashed_sample(asked, "query_id", calibration_queries).toPandas()
     if trial.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     known = exact_top_k(data, spark.createDataFrame(
@@ -150,28 +149,39 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     visits = enough_visits([list(tree.visits(far)) for far in query_distances(trial["vector"])],
                            [list(leaves.get(i, [])) for i in trial["query_id"]], recall)
 
+    # One row per leaf, so at most as many as the sample has rows.  Small leaves
+    # share a shard and full ones span several.
+    full = index.groupBy("leaf").count().toPandas().sort_values("leaf", ignore_index=True)
+    end = full["count"].cumsum()
+    spans = np.full((len(tree.leaves), 2), (0, -1))
+    spans[full["leaf"]] = np.column_stack([(end - full["count"]) // SHARD_ROWS, (end - 1) // SHARD_ROWS])
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at:at + 256]
-                seen = [[leaf for leaf, _ in zip(tree.visits(far), range(visits))] for far in query_distances(part["vector"])]
-                yield part.assign(leaf=seen)
-
-    routed = materialize(asked.mapInPandas(route, "query_id long, vector array<double>, leaf array<long>"), "query-routes")
-    routed = routed.select("query_id", "vector", F.explode("leaf").alias("leaf"))
-    # One row per leaf, so at most as many as the sample has rows.
-    full = index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).toPandas()
-    busy = routed.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_QUERIES).alias("tiles")).toPandas()
-    plan = full.merge(busy, on="leaf")
-    plan["first"] = plan["blocks"].cumsum() - plan["blocks"]
-    sizes = F.broadcast(spark.createDataFrame(plan.astype("int64"), "leaf long, blocks long, tiles long, first long"))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = routed.join(sizes, "leaf").withColumn("tile", F.pmod(F.xxhash64("query_id"), "tiles")) \
-                 .withColumn("block", every("blocks"))
-    right = index.join(sizes, "leaf").withColumn("block", F.pmod(F.monotonically_increasing_id(), "blocks")) \
-                 .withColumn("tile", every("tiles"))
-    shard = (F.col("first") + F.col("block")).alias("shard")
-    lists = left.select("tile", shard, "query_id", "vector").groupBy("tile", "shard").cogroup(
-        right.select("tile", shard, "vec_id", "vector").groupBy("tile", "shard")).applyInPandas(
-        tile_top_k(k, inner_products, "float64"), "query_id long, vec_id long, score double, shard long")
-    return merge_top_lists(lists, k, int(plan["blocks"].sum()))
+            out = []
+            for query_id, vector, far in zip(batch["query_id"], batch["vector"], query_distances(batch["vector"])):
+                by_shard = defaultdict(list)
+                for leaf, _ in zip(tree.visits(far), range(visits)):
+                    for shard in range(spans[leaf, 0], spans[leaf, 1] + 1):
+                        by_shard[shard].append(leaf)
+                out += [(query_id, vector, shard, leaves) for shard, leaves in by_shard.items()]
+            yield pd.DataFrame(out, columns=["query_id", "vector", "shard", "leaves"])
+
+    def visited(queries: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+        seen = np.zeros((len(queries), len(spans)), dtype=bool)
+        for row, leaves in zip(seen, queries["leaves"]):
+            row[leaves] = True
+        return seen[:, rows["leaf"]]
+
+    tiles = max(1, -(-asked.count() // TILE_QUERIES))
+    sizes = F.broadcast(spark.createDataFrame([(n, int(a), int(b)) for n, (a, b) in enumerate(spans)],
+                                              "leaf long, first long, last long"))
+    left = asked.mapInPandas(route, "query_id long, vector array<double>, shard long, leaves array<long>") \
+                .withColumn("tile", F.pmod(F.xxhash64("query_id"), F.lit(tiles)))
+    right = index.join(sizes, "leaf") \
+        .withColumn("shard", F.col("first") + F.pmod(F.monotonically_increasing_id(), F.col("last") - F.col("first") + 1)) \
+        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long"))))
+    lists = left.groupBy("tile", "shard").cogroup(
+        right.select("tile", "shard", "vec_id", "vector", "leaf").groupBy("tile", "shard")).applyInPandas(
+        tile_top_k(k, inner_products, "float64", visited), "query_id long, vec_id long, score double, shard long")
+    return merge_top_lists(lists, k, int(spans.max()) + 1)

@@ -53,8 +53,9 @@ def integer_products(scale: int) -> Callable[[np.ndarray, np.ndarray], np.ndarra
     return products
 
 
-def tile_top_k(k: int, products: Callable, kind: str) -> Callable:
-    """For one tile of queries and one shard of rows: each query's best k."""
+def tile_top_k(k: int, products: Callable, kind: str, allowed: Callable | None = None) -> Callable:
+    """For one tile of queries and one shard of rows: each query's best k,
+    among the pairs that ``allowed`` marks if it is given."""
     def best(key: tuple, queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or rows.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "shard": []}).astype(
@@ -63,6 +64,8 @@ def tile_top_k(k: int, products: Callable, kind: str) -> Callable:
         ids, asked = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
         scores = products(*same_width(matrix(queries["vector"]), matrix(rows["vector"])))
         scores[asked[:, None] == ids[None, :]] = -np.inf
+        if allowed:
+            scores[~allowed(queries, rows)] = -np.inf
         at, found = np.arange(len(asked)), []
         for _ in range(min(k, len(ids))):
             top = scores.argmax(axis=1)

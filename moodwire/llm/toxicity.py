@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.llm.common import hashed_sample
 from moodwire.llm.near_duplicates import WordHashes
 
 CATEGORIES = ("low_quality", "toxic")
@@ -99,8 +100,7 @@ def labelled_words(docs: DataFrame, labels: DataFrame, sample_rows: int) -> pd.D
     """Word hashes and labels of at most ``sample_rows`` labelled documents,
     chosen by a hash of their ids."""
     chosen = labels.where("doc_id is not null and quality is not null and toxic is not null") \
-        .select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+        .select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
 
     def codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -109,7 +109,7 @@ def labelled_words(docs: DataFrame, labels: DataFrame, sample_rows: int) -> pd.D
                        .rename(columns={"text": "codes"})
 
     # The sample has a fixed bound, so it is safe to send to every task.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
+    return docs.select("doc_id", "text").join(F.broadcast(hashed_sample(chosen, "doc_id", sample_rows)), "doc_id") \
         .mapInPandas(codes, "doc_id long, codes binary, low_quality int, toxic int") \
         .toPandas().sort_values(["doc_id", "codes"], ignore_index=True)
 
