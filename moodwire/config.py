@@ -93,3 +93,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder through Hadoop's file system API."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(to_path(source), to_path(target)):
+        raise OSError(f"could not rename {source} to {target}")

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import list_dirs, path_exists
+from moodwire.config import move_path, path_exists
 from moodwire.functions.labels import decode_label
 from moodwire.operators.tokens import NUM_FEATURES
 
@@ -101,28 +101,20 @@ def class_probabilities(model: PipelineModel, df: DataFrame, id_cols: list[str],
             .withColumn("label", F.col("label").cast("int")))
 
 
-VERSION_PREFIX = "version-"
-
-
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save ``model`` as the newest version below ``path`` and return the
-    version's folder.  Earlier versions are kept, so a reader that is still
-    loading one is never disturbed; loading picks the newest."""
-    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}"
-    model.write().save(version)
-    return version
+def save_model(model: PipelineModel, path: str) -> None:
+    """Make ``model`` the one saved at ``path``.  It is first written beside
+    the path, so a half-written save is never loaded.  A model that was there
+    before is kept beside the path too, under the time it was replaced."""
+    spark, path, now = SparkSession.active(), path.rstrip("/"), time.time_ns()
+    model.write().save(f"{path}.saving-{now}")
+    if path_exists(spark, path):
+        move_path(spark, path, f"{path}.replaced-{now}")
+    move_path(spark, f"{path}.saving-{now}", path)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load the newest version saved below ``path``, or ``path`` itself when
-    it holds a single saved pipeline.  A path with neither is damaged and
-    raises."""
-    if path_exists(spark, f"{path.rstrip('/')}/metadata"):
-        return PipelineModel.load(path)
-    versions = [d for d in list_dirs(spark, path) if d.startswith(VERSION_PREFIX)]
-    if not versions:
-        raise ValueError(f"no saved model below {path}")
-    return PipelineModel.load(f"{path.rstrip('/')}/{versions[-1]}")
+def load_model(path: str) -> PipelineModel:
+    """The model saved at ``path``; a path without one raises."""
+    return PipelineModel.load(path)
 
 
 def load_or_train(spark: SparkSession, path: str, train) -> tuple[PipelineModel, bool]:
@@ -131,7 +123,7 @@ def load_or_train(spark: SparkSession, path: str, train) -> tuple[PipelineModel,
     read raises, so a damaged model is never silently replaced.
     Returns the model and whether it was trained in this call."""
     if path_exists(spark, path):
-        return load_model(spark, path), False
+        return load_model(path), False
     model = train()
     save_model(model, path)
     return model, True

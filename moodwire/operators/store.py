@@ -8,7 +8,10 @@ guarantees without rewriting files that readers may be scanning:
 * create if absent: the log folder and its schema are made on first use;
 * last write wins per key;
 * idempotent writes: a write id that was committed before is skipped, so
-  replaying a streaming micro-batch or re-running a merge changes nothing;
+  replaying a streaming micro-batch changes nothing, while a new run takes
+  ``next_write_id`` and adds or replaces rows by key;
+* whole writes: each attempt has a folder of its own, and readers see only
+  the one that was completed, so a failed write neither shows nor doubles;
 * compaction writes the resolved table as a new base folder; later reads
   take the newest base plus only the writes after it, and nothing is ever
   rewritten in place or deleted.
@@ -19,7 +22,9 @@ so a hot key is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +32,7 @@ from moodwire.config import list_dirs, path_exists
 from moodwire.operators.ordering import sequence_numbers
 
 WRITE_ID = "write_id"
+ATTEMPT = "attempt"
 
 
 def write_id_for(n: int) -> str:
@@ -60,27 +66,49 @@ class KeyedStore:
 
     def create_if_absent(self) -> "KeyedStore":
         """Create the store with its schema and no rows, unless it exists."""
-        initial = self._write_path(write_id_for(0))
-        if not path_exists(self.spark, f"{initial}/_SUCCESS"):
-            self.spark.createDataFrame([], self.schema).write.mode("append").parquet(initial)
+        if not self.has_write(write_id_for(0)):
+            self._append(self.spark.createDataFrame([], self.schema), write_id_for(0))
         return self
 
+    def _append(self, rows: DataFrame, write_id: str) -> None:
+        rows.write.parquet(f"{self._write_path(write_id)}/{ATTEMPT}={uuid.uuid4().hex}")
+
+    def _committed(self, write_id: str) -> str | None:
+        """The folder of the first completed attempt at a write, if any."""
+        path = self._write_path(write_id)
+        return next((f"{path}/{d}" for d in list_dirs(self.spark, path)
+                     if path_exists(self.spark, f"{path}/{d}/_SUCCESS")), None)
+
     def has_write(self, write_id: str) -> bool:
-        return path_exists(self.spark, f"{self._write_path(write_id)}/_SUCCESS")
-
-    def upsert(self, rows: DataFrame, write_id: str, consume_on_skip: bool = False) -> bool:
-        """Append ``rows`` as write ``write_id`` unless that write already
-        committed.  Returns whether rows were written.  With
-        ``consume_on_skip`` a skipped write still runs ``rows`` through the
-        no-op sink, which a replayed stateful micro-batch needs to commit
-        its state."""
+        return self._committed(write_id) is not None
+
+    def _write_ids(self, after: str | None = None, upto: str | None = None) -> list[str]:
+        """Ids of the writes begun after ``after`` and up to ``upto``."""
+        prefix = f"{WRITE_ID}="
+        ids = [d[len(prefix):] for d in list_dirs(self.spark, self.log_path) if d.startswith(prefix)]
+        return [i for i in ids if (after is None or i > after) and (upto is None or i <= upto)]
+
+    def next_write_id(self) -> str:
+        """An id above those of all writes begun so far."""
+        return write_id_for(max(map(int, self._write_ids()), default=0) + 1)
+
+    def upsert(self, rows: DataFrame, write_id: str | None = None, consume_on_skip: bool = False) -> bool:
+        """Append ``rows`` as write ``write_id``, by default the next one,
+        unless that write already committed.  Returns whether rows were
+        written.  With ``consume_on_skip`` a skipped write still runs ``rows``
+        through the no-op sink, which a replayed stateful micro-batch needs to
+        commit its state.  A new write below the newest compacted base would
+        never be read, so it raises an error."""
         self.create_if_absent()
+        write_id = write_id or self.next_write_id()
         if self.has_write(write_id):
             if consume_on_skip:
                 rows.write.format("noop").mode("overwrite").save()
             return False
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("append").parquet(self._write_path(write_id))
+        base_id = self._latest_base()
+        if base_id is not None and write_id <= base_id:
+            raise ValueError(f"write {write_id} comes after the store was compacted up to {base_id}")
+        self._append(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), write_id)
         return True
 
     @property
@@ -92,12 +120,7 @@ class KeyedStore:
 
     def log(self) -> DataFrame:
         """Every row ever written, with its write id."""
-        return self.spark.read.schema(self._with_write_id()).parquet(self.log_path)
-
-    def _committed_writes(self) -> list[str]:
-        prefix = f"{WRITE_ID}="
-        return [d[len(prefix):] for d in list_dirs(self.spark, self.log_path)
-                if d.startswith(prefix) and self.has_write(d[len(prefix):])]
+        return self._writes_between(None)
 
     def _latest_base(self) -> str | None:
         prefix = f"{WRITE_ID}="
@@ -117,14 +140,13 @@ class KeyedStore:
             f"{self.base_path}/{WRITE_ID}={base_id}")
 
     def _writes_between(self, after: str | None, upto: str | None = None) -> DataFrame:
-        """Log rows of the writes after ``after`` and up to ``upto``.  The
-        write id is a partition column, so this prunes log folders."""
-        rows = self.log()
-        if after is not None:
-            rows = rows.where(F.col(WRITE_ID) > F.lit(after))
-        if upto is not None:
-            rows = rows.where(F.col(WRITE_ID) <= F.lit(upto))
-        return rows
+        """Rows of the completed writes after ``after`` and up to ``upto``.
+        Only the folders of these writes are opened."""
+        paths = [path for i in self._write_ids(after, upto) if (path := self._committed(i))]
+        if not paths:
+            return self.spark.createDataFrame([], self._with_write_id())
+        return self.spark.read.schema(self._with_write_id()).option("basePath", self.log_path).parquet(*paths) \
+                   .select(*self._with_write_id().names)
 
     def _resolved(self, upto: str | None = None) -> DataFrame:
         """The latest row of every key, with its write id, counting the
@@ -134,8 +156,8 @@ class KeyedStore:
         of a key wins over it because the write id leads the ordering.  So
         only the writes after the base are resolved by a shuffle; base rows
         are kept when their key has no later write, by an anti-join against
-        those writes' keys (small when the base is recent, so AQE can
-        broadcast them) and the base itself is never shuffled.
+        those writes' keys.  These are few when the base is recent, and then
+        AQE can broadcast them and need not shuffle the base.
         """
         base_id = self._latest_base()
         if base_id is not None and upto is not None and base_id > upto:
@@ -157,10 +179,9 @@ class KeyedStore:
         base, so later reads skip the log folders it covers.  Nothing is
         deleted; compacting twice at the same write adds nothing.  Returns
         the write id the base covers."""
-        writes = self._committed_writes()
-        if not writes:
+        upto = next((i for i in reversed(self._write_ids()) if self.has_write(i)), None)
+        if upto is None:
             return None
-        upto = max(writes)
         target = f"{self.base_path}/{WRITE_ID}={upto}"
         if not path_exists(self.spark, f"{target}/_SUCCESS"):
             self._resolved(upto).write.mode("append").parquet(target)
@@ -185,24 +206,12 @@ def first_n(results: DataFrame, n: int, key: str = "tw_id") -> DataFrame:
     return results.orderBy(key).limit(n)
 
 
-# Pages that end within this many rows are cut with a top-n sort; deeper
-# pages number the whole table with distributed sequence numbers instead.
-TOP_N_PAGE_LIMIT = 100_000
-
-
 def page(results: DataFrame, page_no: int, size: int, key: str = "tw_id") -> DataFrame:
     """Rows at positions (page-1)*size+1 .. page*size in key order, with
     their 1-based ``position``.  The key must be unique."""
     if page_no < 1 or size < 0:
         raise ValueError("page starts at 1 and size must not be negative")
-    start, end = (page_no - 1) * size, page_no * size
     cols = [c for c in results.columns if c != key]
-    if end <= TOP_N_PAGE_LIMIT:
-        # At most `end` rows reach the single window partition.
-        top = results.orderBy(key).limit(end)
-        numbered = top.select(F.row_number().over(Window.orderBy(key)).cast("long").alias("position"),
-                              key, *cols)
-    else:
-        numbered = sequence_numbers(results, [key], carry_cols=cols, out_col="position")
-    return numbered.where((F.col("position") > start) & (F.col("position") <= end)) \
+    numbered = sequence_numbers(results, [key], carry_cols=cols, out_col="position")
+    return numbered.where((F.col("position") > (page_no - 1) * size) & (F.col("position") <= page_no * size)) \
                    .select("position", key, *cols)

@@ -35,18 +35,12 @@ def removed_tokens(token_df: DataFrame, lowered_stop_words: list[str]) -> DataFr
     return token_df.where(F.lower("token").isin(lowered_stop_words))
 
 
-# The storage form of an ML vector (VectorUDT.sqlType): type 0 is sparse
-# with indices and values, type 1 dense with values only.
-_VECTOR_FORM = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
-
 def vector_entries(df: DataFrame, vector: str, keep: list[str]) -> DataFrame:
     """One row per non-zero entry of an ML vector column: ``keep`` columns,
     ``bucket`` and ``count``.  The entries are read from the vector's
-    storage form, so a sparse vector is never densified; the form is
-    computed once per row in its own projection."""
-    form = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR_FORM)["v"]
-    staged = df.select(*keep, form.alias("_form"))
+    storage form, so a sparse vector is never densified: type 0 is sparse
+    with indices and values, type 1 dense with values only."""
+    staged = df.select(*keep, F.unwrap_udt(vector).alias("_form"))
     f = F.col("_form")
     sparse = F.arrays_zip(f["indices"].alias("bucket"), f["values"].alias("count"))
     dense = F.filter(F.transform(f["values"], lambda x, k: F.struct(k.alias("bucket"), x.alias("count"))),

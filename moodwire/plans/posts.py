@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.times import lag_micros, minute_of
 from moodwire.operators import topic
+from moodwire.operators.joins import join_spread
 from moodwire.operators.model import predict
 from moodwire.plans.common import sentiment_model, table
 
@@ -155,14 +156,13 @@ def retweet_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     retweets = topic_posts(spark, base_dir).where(F.col("retweet_of").isNotNull()) \
         .groupBy("status_id").agg(F.min_by(F.struct("retweet_of", "text"), "received_at").alias("_r")) \
         .select("status_id", "_r.retweet_of", "_r.text")
-    originals = statuses(spark, base_dir).groupBy("status_id") \
-        .agg(F.min_by("text", "received_at").alias("original_text"))
-    # Only originals that some retweet points to are scored.
-    targets = originals.join(retweets.select(F.col("retweet_of").alias("status_id")).distinct(),
-                             "status_id", "left_semi")
+    # Only posts that some retweet points to are grouped and scored.
+    wanted = retweets.select(F.col("retweet_of").alias("status_id")).distinct()
+    targets = statuses(spark, base_dir).select("status_id", "text", "received_at").join(wanted, "status_id", "left_semi") \
+        .groupBy("status_id").agg(F.min_by("text", "received_at").alias("original_text"))
     scored_targets = predict(model, targets, text_col="original_text", out_col="original_sentiment") \
         .select(F.col("status_id").alias("retweet_of"), "original_sentiment")
-    scored = predict(model, retweets).join(scored_targets, "retweet_of")
+    scored = join_spread(predict(model, retweets), scored_targets, ["retweet_of"], "status_id")
     a, b = F.col("sentiment"), F.col("original_sentiment")
     agree = F.when(a.isNull() | b.isNull(), F.lit(None).cast("boolean")).otherwise(a == b)
     return scored.select("status_id", "retweet_of", "sentiment", "original_sentiment", agree.alias("agree"))
@@ -217,7 +217,8 @@ def arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10
     rows is reported.  Both passes combine map-side per minute.
     """
     lag_ms = lag_micros("received_at", "created_at") / 1000.0
-    lags = statuses(spark, base_dir).select(minute_of("created_at").alias("minute"), lag_ms.alias("lag"))
+    lags = statuses(spark, base_dir).where("created_at is not null") \
+        .select("status_id", minute_of("created_at").alias("minute"), lag_ms.alias("lag"))
     sketch = F.percentile_approx("lag", list(QUANTILES.values()), accuracy)
     proposals = lags.groupBy("minute").agg(F.count("*").alias("rows"), sketch.alias("q"))
     proposals = proposals.select("minute", "rows", *[F.col("q")[i].alias(f"{name}_v")
@@ -228,7 +229,7 @@ def arrival_lag_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10
         checks += [F.sum(F.when(F.col("lag") <= v, 1).otherwise(0)).alias(f"{name}_le"),
                    F.sum(F.when(F.col("lag") < v, 1).otherwise(0)).alias(f"{name}_lt"),
                    F.max(F.when(F.col("lag") < v, F.col("lag"))).alias(f"{name}_below")]
-    counted = lags.join(proposals, "minute").groupBy("minute", "rows", *[f"{n}_v" for n in QUANTILES]) \
+    counted = join_spread(lags, proposals, ["minute"], "status_id").groupBy("minute", "rows", *[f"{n}_v" for n in QUANTILES]) \
                   .agg(*checks)
     picks = []
     for name, q in QUANTILES.items():

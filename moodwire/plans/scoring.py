@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodwire.config import work_dir
 from moodwire.functions.text import tokens
 from moodwire.operators import tokens as tok
+from moodwire.operators.joins import join_spread
 from moodwire.operators.model import class_probabilities, load_model, load_or_train, predict, save_model
 from moodwire.plans import common
 from moodwire.sources.stop_words import lower_stop_words
@@ -45,7 +46,7 @@ def model_reload_predict(spark: SparkSession, base_dir: str, model_path: str | N
     model = common.sentiment_model(spark, base_dir)
     path = model_path or f"{work_dir(spark, 'reload')}/model"
     save_model(model, path)
-    loaded = load_model(spark, path)
+    loaded = load_model(path)
     requests = score_requests(spark, base_dir).select("request_id", "text")
     before = predict(model, requests, out_col="before")
     return predict(loaded, before, out_col="after").select("request_id", "before", "after")
@@ -74,11 +75,11 @@ def request_text_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     req = score_requests(spark, base_dir).where(F.col("text").isNotNull())
     terms = F.filter(tokens("text"), lambda t: ~F.lower(t).isin(stop))
     keyed = req.select("request_id", terms.alias("terms"))
-    # Aggregate per token list (map-side partial counts, so a hot repeated
-    # text is pre-combined) and join the group back to its members.
+    # A hot repeated text is combined before the shuffle, and its members are
+    # spread over tasks to meet their group again.
     groups = keyed.groupBy("terms").agg(F.min("request_id").alias("group_id"),
                                         F.count("*").alias("group_size"))
-    return keyed.join(groups, "terms").select("request_id", "group_id", "group_size")
+    return join_spread(keyed, groups, ["terms"], "request_id").select("request_id", "group_id", "group_size")
 
 
 def rescore_store(spark: SparkSession, base_dir: str) -> DataFrame:

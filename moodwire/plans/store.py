@@ -102,15 +102,13 @@ def scored_topic_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def results_upsert_by_status(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert the scored topic posts into a result table keyed by status_id
-    (created if absent), write the same rows a second time to show the
-    upsert is idempotent, and return the resolved table."""
+    """Upsert the scored topic posts into a result table keyed by status_id,
+    created if absent, and return the resolved table.  Posts stored by earlier
+    runs stay unless their key is written again; the same rows written twice
+    change nothing."""
     store = st.KeyedStore(spark, store_dir or work_dir(spark, "results-by-status"),
                           SCORED_POST_SCHEMA, ["status_id"], ["received_at", "created_at"])
-    store.create_if_absent()
-    rows = scored_topic_rows(spark, base_dir)
-    store.upsert(rows, st.write_id_for(1))
-    store.upsert(rows, st.write_id_for(1))
+    store.upsert(scored_topic_rows(spark, base_dir))
     return store.read().select("status_id", "created_at", "created_sec", "text", "sentiment")
 
 
@@ -126,18 +124,17 @@ def latest_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_scored_results(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert newly scored topic posts into the existing result store keyed
     by creation second; new rows replace stored ones, the greatest
-    (created_at, status_id) winning among new rows.  The merge is run twice
-    to show that repeating it changes nothing."""
+    (created_at, status_id) winning among new rows.  The stored table is
+    loaded when the store is created; later runs merge into what is there."""
     store = st.KeyedStore(spark, store_dir or work_dir(spark, "merge-results"),
                           SECOND_KEYED_SCHEMA, ["tw_id"], ["created_at", "status_id"])
-    store.create_if_absent()
-    existing = stored_results(spark, base_dir).select(
-        "tw_id", "tw_text", "tw_class", F.lit(None).cast("timestamp").alias("created_at"),
-        F.lit(None).cast("long").alias("status_id"))
-    store.upsert(existing, st.write_id_for(1))
+    first_write = st.write_id_for(1)
+    if not store.has_write(first_write):
+        store.upsert(stored_results(spark, base_dir).select(
+            "tw_id", "tw_text", "tw_class", F.lit(None).cast("timestamp").alias("created_at"),
+            F.lit(None).cast("long").alias("status_id")), first_write)
     new_rows = scored_topic_rows(spark, base_dir).select(
         F.col("created_sec").alias("tw_id"), F.col("text").alias("tw_text"),
         F.col("sentiment").alias("tw_class"), "created_at", "status_id")
-    store.upsert(new_rows, st.write_id_for(2))
-    store.upsert(new_rows, st.write_id_for(2))
+    store.upsert(new_rows)
     return store.read().select("tw_id", "tw_text", "tw_class")

@@ -3,7 +3,7 @@ quarantine, ingestion, class balance, token statistics and the model fit."""
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,31 +171,25 @@ def training_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_new_training_files(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Ingest only the CSV files of ``lines`` not ingested before.
 
-    A manifest below ``root`` remembers the ingested file names.  The new
-    files of a run are parsed once; their examples and quarantined lines are
-    appended under a run id derived from the file names, and the manifest
-    is written last, so a repeated or retried run adds nothing.  Returns
-    the examples table after the run.
+    Each run parses its new files once and writes the lines, valid and
+    rejected ones apart, into a folder of its own.  Then it names the files and
+    that folder in a manifest below ``root``.  Readers follow the manifest, so
+    what a failed run left behind is never seen and a retry, with whatever
+    other files, adds each file exactly once.  Returns the examples after the run.
     """
-    manifest_path, examples_root, quarantine_root = f"{root}/manifest", f"{root}/examples", f"{root}/quarantine"
+    manifest_path, runs = f"{root}/manifest", f"{root}/lines"
     offered = lines.select("file").distinct()
-    if path_exists(spark, manifest_path):
-        offered = offered.join(spark.read.parquet(manifest_path), "file", "left_anti")
-    # File names are metadata, one per file, not rows of the data.
-    new_files = sorted(r.file for r in offered.collect())
-    if new_files:
-        run_id = hashlib.sha1("\n".join(new_files).encode("utf-8")).hexdigest()[:16]
-        fresh = lines.join(spark.createDataFrame([(f,) for f in new_files], "file string"),
-                           "file", "left_semi")
-        classified = csv.classify_lines(fresh)
-        for path, part in ((f"{examples_root}/run={run_id}",
-                            classified.where(F.col("reason").isNull()).select("line_id", "label", "text")),
-                           (f"{quarantine_root}/run={run_id}",
-                            classified.where(F.col("reason").isNotNull())
-                            .select("line_id", "file", "line_no", "line", "reason"))):
-            if not path_exists(spark, f"{path}/_SUCCESS"):
-                part.write.mode("append").parquet(path)
-        spark.createDataFrame([(f,) for f in new_files], "file string") \
-             .write.mode("append").parquet(manifest_path)
-    return spark.read.schema("line_id bigint, label int, text string, run string").parquet(examples_root) \
-                .select("line_id", "label", "text")
+    known = path_exists(spark, f"{manifest_path}/_SUCCESS")
+    new_files = offered.join(spark.read.parquet(manifest_path), "file", "left_anti") if known else offered
+    new_files = new_files.checkpoint()
+    if not known or not new_files.isEmpty():
+        run_id = uuid.uuid4().hex
+        csv.classify_lines(lines.join(new_files, "file", "left_semi")) \
+           .select("line_id", "file", "line_no", "line", "label", "text", "reason",
+                   F.col("reason").isNotNull().alias("rejected")) \
+           .write.partitionBy("rejected").parquet(f"{runs}/run={run_id}")
+        new_files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(manifest_path)
+    finished = spark.read.schema("file string, run string").parquet(manifest_path).select("run").distinct()
+    schema = "line_id bigint, label int, text string, run string, rejected boolean"
+    return spark.read.schema(schema).parquet(runs).where("not rejected") \
+                .join(finished, "run", "left_semi").select("line_id", "label", "text")

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The list is a fixed parameter of the classifier, not data that grows with
-# the input; this bound guards against pointing the reader at a data table.
-MAX_STOP_WORDS = 100_000
-
 
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
     """Distinct lower-cased lines: the set of words token matching removes.
@@ -17,13 +13,10 @@ def stop_word_set(stop_words: DataFrame) -> DataFrame:
 
 
 def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The list's lines as Python strings, in line order, for the model's
-    ``StopWordsRemover`` parameter.  Bounded by ``MAX_STOP_WORDS``."""
-    rows = (stop_words.where(F.col("word").isNotNull()).dropDuplicates(["line_no", "word"])
-            .orderBy("line_no").select("word").limit(MAX_STOP_WORDS + 1).collect())
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list longer than {MAX_STOP_WORDS} lines")
-    return [r.word for r in rows]
+    """The list's distinct words as Python strings, in line order, for the
+    model's ``StopWordsRemover`` parameter."""
+    rows = stop_words.where(F.col("word").isNotNull()).groupBy("word").agg(F.min("line_no").alias("line_no"))
+    return [r.word for r in rows.orderBy("line_no", "word").collect()]
 
 
 def lower_stop_words(words: list[str]) -> list[str]:

@@ -120,14 +120,13 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 # Rows of one task are numbered consecutively in the low 33 bits of
 # monotonically_increasing_id.
 _ROW_BITS = (1 << 33) - 1
-# Line ids are the file's rank in this many-sized blocks plus the line number.
-_LINES_PER_FILE_ID = 10_000_000_000
 
 
 def read_csv_lines(spark, path: str) -> DataFrame:
     """Read raw CSV files as the lines table the parser takes: one row per
-    line with ``line_id``, ``file`` (the file name), ``line_no`` (1-based)
-    and ``line``.
+    line with ``line_id``, ``file`` (its full path), ``line_no`` (1-based)
+    and ``line``.  The id is a 64-bit hash of path and line number, so it
+    stays the same when other files arrive.
 
     Files are split and read in parallel as plain text.  A line's number is
     its split's offset within the file plus its position within the split;
@@ -136,7 +135,7 @@ def read_csv_lines(spark, path: str) -> DataFrame:
     stays on the line, as the parser expects.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
         F.col("value").alias("line"))
@@ -144,9 +143,8 @@ def read_csv_lines(spark, path: str) -> DataFrame:
     splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_path", "_block", "_first",
-                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
-                           F.dense_rank().over(Window.orderBy("_path")).cast("long").alias("_file_rank"))
+                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
     line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long")
     return raw.join(splits, ["_path", "_block"]).select(
-        (F.col("_file_rank") * _LINES_PER_FILE_ID + line_no).alias("line_id"),
-        "file", line_no.alias("line_no"), "line")
+        F.xxhash64("_path", line_no).alias("line_id"),
+        F.col("_path").alias("file"), line_no.alias("line_no"), "line")

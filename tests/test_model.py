@@ -17,8 +17,7 @@ def test_train_model_fits_the_training_lines(spark, sf01, scratch_dir):
     binary = out[out.label.isin([0, 4])]
     names = binary.label.map({0: "Negative", 4: "Positive"})
     assert (binary.predicted == names).mean() >= 0.85
-    versions = [d for d in os.listdir(f"{scratch_dir}/model") if d.startswith("version-")]
-    assert len(versions) == 1 and os.path.isdir(f"{scratch_dir}/model/{versions[0]}/stages")
+    assert os.path.isdir(f"{scratch_dir}/model/stages")
     # One row per valid line.
     assert len(out) == training.ingest_training_csv(spark, sf01, f"{scratch_dir}/ingest").count()
 
@@ -127,3 +126,18 @@ def test_logreg_is_multinomial_over_labels_as_they_are(spark, sf01):
     weights = training.logreg_fit(spark, sf01).toPandas()
     assert set(weights.label) == set(range(5))
     assert weights.feature.dropna().between(0, 999).all()
+
+
+def test_saved_model_replaces_the_old_one(spark, scratch_dir):
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import HashingTF
+
+    from moodwire.operators.model import load_model, save_model
+    fitted = lambda n: Pipeline(stages=[HashingTF(inputCol="w", outputCol="f", numFeatures=n)]).fit(
+        spark.createDataFrame([(["a"],)], "w array<string>"))
+    path = f"{scratch_dir}/model"
+    fitted(8).save(path)  # a plain saved pipeline
+    save_model(fitted(16), path)
+    assert PipelineModel.load(path).stages[0].getNumFeatures() == 16
+    save_model(fitted(32), path)
+    assert load_model(path).stages[0].getNumFeatures() == 32

@@ -1,8 +1,10 @@
 """Edge cases of the column operators, and brute-force checks of the
 distributed ordering, interval-join and store operators."""
 
+import os
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,17 +209,56 @@ def test_first_n_and_pages(spark):
     assert page(df, 9, 25).count() == 0
 
 
-def test_deep_pages_equal_top_n_pages(spark, monkeypatch):
-    """Pages past the top-n cut are numbered by distributed sequence numbers;
-    both ways give the same rows and positions."""
-    import moodwire.operators.store as store_ops
-    df = spark.createDataFrame([(k, f"t{k}") for k in random.Random(5).sample(range(5000), 300)],
-                               "tw_id long, tw_text string")
-    shallow = {p: [tuple(r) for r in page(df, p, 40).orderBy("position").collect()] for p in (1, 4, 8, 9)}
-    monkeypatch.setattr(store_ops, "TOP_N_PAGE_LIMIT", 10)
-    deep = {p: [tuple(r) for r in page(df, p, 40).orderBy("position").collect()] for p in (1, 4, 8, 9)}
-    assert deep == shallow
-    assert len(deep[8]) == 20 and deep[9] == []
+def test_pages_number_all_rows_in_key_order(spark):
+    keys = random.Random(5).sample(range(5000), 300)
+    df = spark.createDataFrame([(k, f"t{k}") for k in keys], "tw_id long, tw_text string").repartition(7)
+    rows = [(n, k, f"t{k}") for n, k in enumerate(sorted(keys), 1)]
+    for number in (1, 4, 8, 9):
+        got = [tuple(r) for r in page(df, number, 40).orderBy("position").collect()]
+        assert got == rows[(number - 1) * 40:number * 40]
+
+
+def test_store_accepts_later_runs(spark, scratch_dir):
+    st = KeyedStore(spark, scratch_dir, T.StructType().add("k", T.IntegerType()).add("v", T.StringType()), ["k"])
+    rows = lambda **kv: spark.createDataFrame([(int(k[1:]), v) for k, v in kv.items()], st.schema)
+    read = lambda: {r.k: r.v for r in st.read().collect()}
+    assert st.upsert(rows(k1="a", k2="b")) and st.upsert(rows(k2="c", k3="d"))
+    assert read() == {1: "a", 2: "c", 3: "d"}
+    assert st.upsert(rows(k2="c", k3="d")) and read() == {1: "a", 2: "c", 3: "d"}
+    # A write that failed half-way is not seen, and its retry adds the rows once.
+    rows(k9="lost").write.parquet(f"{scratch_dir}/log/write_id={write_id_for(9)}/attempt=failed")
+    os.remove(f"{scratch_dir}/log/write_id={write_id_for(9)}/attempt=failed/_SUCCESS")
+    assert 9 not in read()
+    assert st.upsert(rows(k9="kept"), write_id_for(9)) and read()[9] == "kept" and st.log().where("k = 9").count() == 1
+    assert st.compact() == write_id_for(9)
+    with pytest.raises(ValueError):
+        st.upsert(rows(k4="late"), write_id_for(7))
+    assert st.upsert(rows(k4="next")) and read() == {1: "a", 2: "c", 3: "d", 4: "next", 9: "kept"}
+
+
+def test_incremental_ingest_takes_each_file_once(spark, scratch_dir):
+    from moodwire.plans.training import ingest_new_training_files
+    # Made-up training lines for the test; two folders hold a file of the same name.
+    line = lambda n: f'"4","{n}","d","q","u","text {n}"'
+    lines = spark.createDataFrame([(10 * f + n, name, n, line(10 * f + n)) for f, name in enumerate(
+        ["p1/part.csv", "p2/part.csv", "p3/a.csv"]) for n in range(1, 6)], "line_id long, file string, line_no long, line string")
+    ids = lambda df: sorted(r.line_id for r in df.collect())
+    first = ingest_new_training_files(spark, lines.where("file = 'p1/part.csv'"), scratch_dir)
+    assert ids(first) == [1, 2, 3, 4, 5]
+    # What a run leaves that stopped before it wrote the manifest.
+    spark.createDataFrame([(11, 4, "x", False)], "line_id long, label int, text string, rejected boolean") \
+         .write.partitionBy("rejected").parquet(f"{scratch_dir}/lines/run=stopped")
+    for _ in range(2):
+        assert ids(ingest_new_training_files(spark, lines, scratch_dir)) == sorted(r.line_id for r in lines.collect())
+
+
+def test_spread_join_keeps_all_rows_of_a_hot_key(spark):
+    from moodwire.operators.joins import join_spread
+    rows = spark.range(4000).withColumn("k", F.when(F.col("id") % 2 == 0, 8).otherwise(F.col("id")))
+    groups = rows.groupBy("k").agg(F.count("*").alias("n"))
+    joined = join_spread(rows, groups, ["k"], "id")
+    assert {(r.n, r.rows) for r in joined.groupBy("n").agg(F.count("*").alias("rows")).collect()} == {(2000, 2000), (1, 2000)}
+    assert joined.columns == ["id", "k", "n"]
 
 
 def test_latest_per_key_picks_greatest_order(spark):
@@ -241,7 +282,6 @@ def test_json_records_round_trip_with_nulls(spark, scratch_dir):
 
 
 def test_read_csv_lines_numbers_lines_exactly(spark, scratch_dir):
-    import os
     from moodwire.config import checkpoint_root
     checkpoint_root(spark)
     os.makedirs(f"{scratch_dir}/csv")
@@ -255,10 +295,10 @@ def test_read_csv_lines_numbers_lines_exactly(spark, scratch_dir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         lines = csv.read_csv_lines(spark, f"{scratch_dir}/csv")
-        got = {(r.file, r.line_no): r.line for r in lines.collect()}
+        got = {(os.path.basename(r.file), r.line_no): r.line for r in lines.collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert len(got) == len(first) + 2
+    assert len(got) == len(first) + 2 and lines.select("line_id").distinct().count() == len(got)
     assert all(got[("a.csv", i + 1)] == l for i, l in enumerate(first))
     assert got[("b.csv", 2)] == '"0","9","d","q","u","meh"\r'
     valid = {r.text for r in csv.valid_examples(lines).collect()}
