@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.llm.common import WORD, join_spread, materialize
+from moodwire.llm.common import WORD, materialize
+from moodwire.operators.joins import join_spread
 
 GROUP_ROWS = 512
 FAN_IN = 64
