@@ -10,6 +10,7 @@ only driver-side state is the fitted weight matrix.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -47,11 +48,17 @@ def feature_stages(stop_words: list[str], num_features: int = NUM_FEATURES) -> l
     ]
 
 
-def sentiment_pipeline(stop_words: list[str], num_features: int = NUM_FEATURES) -> Pipeline:
+def classifier(features_col: str = _FEATURES, reg: float = 0.0) -> LogisticRegression:
+    """The unfitted classifier over a vector column, with ``reg`` as the
+    strength of its penalty on squared weights."""
+    return LogisticRegression(featuresCol=features_col, labelCol="label", predictionCol=_PREDICTION,
+                              probabilityCol=_PROBABILITY, rawPredictionCol=_RAW,
+                              **{**LOGREG_PARAMS, "regParam": reg})
+
+
+def sentiment_pipeline(stop_words: list[str], num_features: int = NUM_FEATURES, reg: float = 0.0) -> Pipeline:
     """The unfitted pipeline over a text column."""
-    clf = LogisticRegression(featuresCol=_FEATURES, labelCol="label", predictionCol=_PREDICTION,
-                             probabilityCol=_PROBABILITY, rawPredictionCol=_RAW, **LOGREG_PARAMS)
-    return Pipeline(stages=feature_stages(stop_words, num_features) + [clf])
+    return Pipeline(stages=feature_stages(stop_words, num_features) + [classifier(reg=reg)])
 
 
 def _with_model_text(df: DataFrame, text_col: str) -> DataFrame:
@@ -59,11 +66,11 @@ def _with_model_text(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def fit_sentiment_model(examples: DataFrame, stop_words: list[str],
-                        num_features: int = NUM_FEATURES) -> PipelineModel:
+                        num_features: int = NUM_FEATURES, reg: float = 0.0) -> PipelineModel:
     """Fit on ``label INT, text STRING`` examples (labels not re-indexed)."""
     train = _with_model_text(examples.select(F.col("label").cast("double").alias("label"), "text"),
                              "text")
-    return sentiment_pipeline(stop_words, num_features).fit(train)
+    return sentiment_pipeline(stop_words, num_features, reg).fit(train)
 
 
 def hashed_features(df: DataFrame, stop_words: list[str], text_col: str = "text",
@@ -92,6 +99,26 @@ def predict_label(model: PipelineModel, df: DataFrame, text_col: str = "text",
     return scored.withColumn(out_col, F.col(_PREDICTION)).drop(*_INTERNAL)
 
 
+def cross_validate(features: DataFrame, fold: str, folds: int, regs: list[float],
+                   parallel: int = 4) -> dict[float, int]:
+    """For each penalty strength, how many rows get their exact label from a
+    model fitted on the other folds.
+
+    ``features`` holds ``label``, a ``features`` vector and the fold number,
+    and should be a stored table, as every fit reads it.  ``parallel`` fits
+    are submitted at a time.
+    """
+    def correct(task: tuple[float, int]) -> int:
+        reg, k = task
+        model = classifier("features", reg).fit(features.where(F.col(fold) != k))
+        return model.transform(features.where(F.col(fold) == k)).where(F.col(_PREDICTION) == F.col("label")).count()
+
+    tasks = [(reg, k) for reg in regs for k in range(folds)]
+    with ThreadPoolExecutor(parallel) as pool:
+        counts = list(pool.map(correct, tasks))
+    return {reg: sum(n for (r, _), n in zip(tasks, counts) if r == reg) for reg in regs}
+
+
 def class_probabilities(model: PipelineModel, df: DataFrame, id_cols: list[str],
                         text_col: str = "text") -> DataFrame:
     """One row per input row and class: ``id_cols, label, probability``.

@@ -24,6 +24,21 @@ def token_rows(df: DataFrame, id_cols: list[str], text_col: str = "text") -> Dat
              .select(*id_cols, (F.col("pos0") + 1).cast("int").alias("position"), "token")
 
 
+def marked_tokens(df: DataFrame, id_cols: list[str], text_col: str = "text") -> DataFrame:
+    """One row per token: the id columns, ``token`` and ``first_here``, which is
+    1 once per text and distinct token and 0 for its repeats.
+
+    Summing ``first_here`` counts the texts that hold a token, so one grouping
+    by token gives occurrences and texts without grouping by text first.
+    """
+    ordered = F.array_sort(tokens(text_col))
+    before = F.concat(F.array(F.lit(None).cast("string")), ordered)
+    pairs = F.arrays_zip(ordered.alias("token"), before.alias("before"))
+    first_here = (~F.col("token").eqNullSafe(F.col("before"))).cast("int")
+    return df.select(*id_cols, F.inline(pairs)).where("token is not null") \
+             .select(*id_cols, "token", first_here.alias("first_here"))
+
+
 def without_stop_words(token_df: DataFrame, lowered_stop_words: list[str]) -> DataFrame:
     """Drop tokens equal, ignoring case, to a stop word.  Tokens are already
     lower-case; the list is a small literal set evaluated as a hash lookup."""

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import lag_micros, minute_of
+from moodwire.operators import tokens as tok
 from moodwire.operators import topic
+from moodwire.operators.cascades import trace_to_origin
 from moodwire.operators.joins import join_spread
 from moodwire.operators.model import predict
-from moodwire.plans.common import sentiment_model, table
+from moodwire.plans.common import sentiment_model, stop_words, table, train_examples
+from moodwire.sources.stop_words import lower_stop_words
+from moodwire.sources.tables import store_step
 
 
 def statuses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,3 +249,29 @@ def sentiment_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored topic rows per creation minute and sentiment."""
     scored = predict(sentiment_model(spark, base_dir), topic_posts(spark, base_dir).select("created_at", "text"))
     return scored.groupBy(minute_of("created_at").alias("minute"), "sentiment").agg(F.count("*").alias("rows"))
+
+
+def unseen_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of topic posts that no valid training text holds, with how often
+    and when they occur: candidates for the next lines to label."""
+    ignored = lower_stop_words(stop_words(spark, base_dir))
+    used = tok.without_stop_words(tok.marked_tokens(_distinct_topic_posts(spark, base_dir), ["created_at"]), ignored)
+    terms = used.groupBy("token").agg(
+        F.count("*").alias("occurrences"), F.sum("first_here").alias("posts"),
+        F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created"))
+    known = tok.marked_tokens(train_examples(spark, base_dir), []).select("token").distinct()
+    return terms.join(known, "token", "left_anti")
+
+
+def repost_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each original post spread: its direct and indirect reposts, the
+    longest chain, the authors who took part and the last repost."""
+    posts = store_step(dedup_redeliveries(spark, base_dir)
+                       .select("status_id", "user_id", "created_at", "retweet_of"), "posts")
+    reposts = trace_to_origin(posts, "status_id", "retweet_of")
+    spread = reposts.groupBy("origin").agg(
+        F.count("*").alias("reposts"), F.max("steps").alias("depth"),
+        F.countDistinct("user_id").alias("authors"), F.max("created_at").alias("last_created"))
+    origins = posts.select(F.col("status_id").alias("origin"), "user_id")
+    return spread.join(origins, "origin").select(
+        F.col("origin").alias("origin_id"), "user_id", "reposts", "depth", "authors", "last_created")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from moodwire.config import path_exists, work_dir
 from moodwire.operators import tokens as tok
-from moodwire.operators.model import fit_sentiment_model, hashed_features, predict, save_model
+from moodwire.operators.model import (cross_validate, fit_sentiment_model, hashed_features, load_model, predict,
+                                      predict_label, save_model)
 from moodwire.plans import common
 from moodwire.sources import training_csv as csv
 from moodwire.sources.stop_words import lower_stop_words, stop_word_set
+from moodwire.sources.tables import store_step
 from moodwire.functions.labels import decode_label
 
 
@@ -42,25 +44,21 @@ def decode_label_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "line_id", "label", decode_label("label").alias("sentiment"))
 
 
-def write_training_tables(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> tuple[str, str]:
-    """Parse ``lines`` once and write the valid examples and the quarantine
-    as two Parquet tables below ``out_dir``.  Returns their paths."""
-    classified = csv.classify_lines(lines)
-    examples_path, quarantine_path = f"{out_dir}/examples", f"{out_dir}/quarantine"
-    (classified.where(F.col("reason").isNull()).select("line_id", "label", "text")
-     .write.mode(mode).parquet(examples_path))
-    (classified.where(F.col("reason").isNotNull())
-     .select("line_id", "file", "line_no", "line", "reason")
-     .write.mode(mode).parquet(quarantine_path))
-    return examples_path, quarantine_path
+def write_training_table(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Parse ``lines`` once into a table at ``out_dir`` that keeps the valid
+    examples (``rejected=false``) apart from the quarantined lines, which also
+    carry their reason.  Returns the examples as written."""
+    csv.classify_lines(lines).withColumn("rejected", F.col("reason").isNotNull()) \
+       .write.partitionBy("rejected").parquet(out_dir)
+    return spark.read.schema("line_id long, label int, text string, rejected boolean").parquet(out_dir) \
+                .where("not rejected").drop("rejected")
 
 
 def ingest_training_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the valid examples and the quarantined lines to two tables and
-    return the examples table as written."""
-    out_dir = out_dir or work_dir(spark, "training-ingest")
-    examples_path, _ = write_training_tables(training_lines(spark, base_dir), out_dir)
-    return spark.read.parquet(examples_path)
+    """Write the valid examples and the quarantined lines apart and return
+    the examples as written."""
+    return write_training_table(spark, training_lines(spark, base_dir),
+                                f"{out_dir or work_dir(spark, 'training-ingest')}/lines")
 
 
 def stop_word_list(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,11 +92,9 @@ def _training_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens that survive stop-word removal, per label: occurrences and
     the number of lines holding them."""
-    kept = tok.without_stop_words(_training_tokens(spark, base_dir),
-                                  lower_stop_words(common.stop_words(spark, base_dir)))
-    per_line = kept.groupBy("label", "token", "line_id").agg(F.count("*").alias("n"))
-    return per_line.groupBy("label", "token").agg(F.sum("n").alias("count"),
-                                                  F.count("*").alias("lines"))
+    marked = tok.marked_tokens(common.train_examples(spark, base_dir), ["label"])
+    kept = tok.without_stop_words(marked, lower_stop_words(common.stop_words(spark, base_dir)))
+    return kept.groupBy("label", "token").agg(F.count("*").alias("count"), F.sum("first_here").alias("lines"))
 
 
 def stopword_hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,8 +140,7 @@ def train_model(spark: SparkSession, base_dir: str, model_path: str | None = Non
     the newest version at the model path (which replaces the model that
     loading the path returns) and predict every valid line with it."""
     out_dir = work_dir(spark, "train-model")
-    examples_path, _ = write_training_tables(training_lines(spark, base_dir), out_dir)
-    examples = spark.read.parquet(examples_path)
+    examples = write_training_table(spark, training_lines(spark, base_dir), f"{out_dir}/lines")
     model = fit_sentiment_model(examples, common.stop_words(spark, base_dir))
     save_model(model, model_path or f"{out_dir}/model")
     common.remember_model(spark, base_dir, model)
@@ -161,6 +156,58 @@ def fit_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict(model, ex.where(held_out), out_col="predicted").select("line_id", "label", "predicted")
 
 
+def retrain_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Retrain the saved classifier on more lines and replace it if the new
+    one is at least as good on held-out lines.
+
+    Lines fall into five parts by id.  Part 0 is held out.  The current model
+    knows parts 1 and 2, the candidate parts 1 to 4.  Returns for each held-out
+    line what the current model, the candidate and the model now served from
+    ``model_path`` predict.
+    """
+    path = model_path or f"{work_dir(spark, 'retrain-model')}/model"
+    words = common.stop_words(spark, base_dir)
+    part = F.pmod("line_id", F.lit(5))
+    examples = store_step(common.train_examples(spark, base_dir).withColumn("part", part), "examples")
+    current = fit_sentiment_model(examples.where("part in (1, 2)"), words)
+    save_model(current, path)
+    candidate = fit_sentiment_model(examples.where("part <> 0"), words)
+
+    scored = examples.where("part = 0")
+    for name, model in [("current", current), ("candidate", candidate)]:
+        scored = predict_label(model, scored, out_col=name)
+    right = scored.agg(F.count_if(F.col("current") == F.col("label")).alias("current"),
+                       F.count_if(F.col("candidate") == F.col("label")).alias("candidate")).first()
+    if right.candidate >= right.current:
+        save_model(candidate, path)
+    served = predict_label(load_model(path), scored, out_col="served")
+    return served.select("line_id", "label", *[F.col(c).cast("int") for c in ("current", "candidate", "served")])
+
+
+REG_CANDIDATES = (0.0, 0.001, 0.01, 0.1)
+
+
+def tune_classifier(spark: SparkSession, base_dir: str, model_path: str | None = None,
+                    regs: tuple[float, ...] = REG_CANDIDATES, folds: int = 5) -> DataFrame:
+    """Choose the penalty on squared weights by cross-validation and save the
+    model refitted with it on all valid lines.
+
+    Returns how many lines each candidate got right.  Of equally good ones the
+    strongest penalty is chosen.
+    """
+    words = common.stop_words(spark, base_dir)
+    examples = store_step(common.train_examples(spark, base_dir), "examples")
+    features = store_step(hashed_features(examples, words).select(
+        "label", "features", F.pmod("line_id", F.lit(folds)).alias("fold")), "features")
+    lines = features.count()
+    correct = cross_validate(features, "fold", folds, list(regs))
+    best = max(regs, key=lambda reg: (correct[reg], reg))
+    save_model(fit_sentiment_model(examples, words, reg=best),
+               model_path or f"{work_dir(spark, 'tune-classifier')}/model")
+    return spark.createDataFrame([(reg, lines, correct[reg], correct[reg] / lines, reg == best) for reg in regs],
+                                 "reg double, lines long, correct long, accuracy double, chosen boolean")
+
+
 def training_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label against predicted class over all valid lines."""
     model = common.sentiment_model(spark, base_dir)
@@ -185,8 +232,7 @@ def ingest_new_training_files(spark: SparkSession, lines: DataFrame, root: str)
     if not known or not new_files.isEmpty():
         run_id = uuid.uuid4().hex
         csv.classify_lines(lines.join(new_files, "file", "left_semi")) \
-           .select("line_id", "file", "line_no", "line", "label", "text", "reason",
-                   F.col("reason").isNotNull().alias("rejected")) \
+           .withColumn("rejected", F.col("reason").isNotNull()) \
            .write.partitionBy("rejected").parquet(f"{runs}/run={run_id}")
         new_files.withColumn("run", F.lit(run_id)).write.mode("append").parquet(manifest_path)
     finished = spark.read.schema("file string, run string").parquet(manifest_path).select("run").distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.config import work_dir
 from moodwire.schemas import TABLE_SCHEMAS
 
 
@@ -23,3 +24,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def store_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new shared folder and read it back, so
+    that nothing before it runs twice and joins can split its hot keys."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -141,3 +141,29 @@ def test_saved_model_replaces_the_old_one(spark, scratch_dir):
     assert PipelineModel.load(path).stages[0].getNumFeatures() == 16
     save_model(fitted(32), path)
     assert load_model(path).stages[0].getNumFeatures() == 32
+
+
+def test_retrained_model_is_served_only_if_as_good(spark, sf001, scratch_dir):
+    from moodwire.operators.model import load_model, predict_label
+    from moodwire.plans import training
+    path = f"{scratch_dir}/model"
+    rows = training.retrain_model(spark, sf001, path).collect()
+    assert rows and all(r.line_id % 5 == 0 for r in rows)
+    better = sum(r.candidate == r.label for r in rows) >= sum(r.current == r.label for r in rows)
+    assert all(r.served == (r.candidate if better else r.current) for r in rows)
+    held_out = training.common.train_examples(spark, sf001).where("line_id % 5 = 0")
+    again = {r.line_id: r.prediction for r in predict_label(load_model(path), held_out).collect()}
+    assert again == {r.line_id: r.served for r in rows}
+
+
+def test_tuning_counts_every_line_once_and_saves_the_choice(spark, sf001, scratch_dir):
+    from moodwire.operators.model import load_model
+    from moodwire.plans import training
+    path = f"{scratch_dir}/model"
+    rows = training.tune_classifier(spark, sf001, path, regs=(0.0, 0.1)).collect()
+    lines = training.common.train_examples(spark, sf001).count()
+    assert [r.lines for r in rows] == [lines, lines]
+    chosen, = [r for r in rows if r.chosen]
+    assert (chosen.correct, chosen.reg) == max((r.correct, r.reg) for r in rows)
+    assert load_model(path).stages[-1].getRegParam() == chosen.reg
+    assert all(r.correct > lines / 2 for r in rows)
