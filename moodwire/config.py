@@ -101,3 +101,23 @@ def move_path(spark: SparkSession, source: str, target: str) -> None:
     fs = to_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.rename(to_path(source), to_path(target)):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def age_files_by_name(spark: SparkSession, path: str) -> None:
+    """Set the modification times of the data files in ``path``, a millisecond
+    apart, so that their order by time is their order by name."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((st for st in fs.listStatus(hpath) if not st.getPath().getName().startswith(("_", "."))),
+                   key=lambda st: st.getPath().getName())
+    start = max((st.getModificationTime() for st in files), default=0)
+    for i, st in enumerate(files):
+        fs.setTimes(st.getPath(), start + i, -1)
+
+
+def path_version(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of what lies at ``path``; it
+    changes when a table there is rewritten or gets more files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(hpath)))

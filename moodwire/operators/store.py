@@ -122,6 +122,10 @@ class KeyedStore:
         """Every row ever written, with its write id."""
         return self._writes_between(None)
 
+    def written(self, write_id: str) -> DataFrame:
+        """The rows of one committed write."""
+        return self.spark.read.schema(self.schema).parquet(self._committed(write_id))
+
     def _latest_base(self) -> str | None:
         prefix = f"{WRITE_ID}="
         bases = [d[len(prefix):] for d in list_dirs(self.spark, self.base_path)

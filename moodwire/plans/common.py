@@ -12,6 +12,7 @@ import threading
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.config import path_version
 from moodwire.operators.model import fit_sentiment_model
 from moodwire.sources.stop_words import stop_word_list
 from moodwire.sources.tables import read_table, table_path
@@ -26,12 +27,14 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _session_key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, *parts)
+def _inputs_key(spark: SparkSession, base_dir: str, *names: str) -> tuple:
+    """Identifies a session and the present files of some tables."""
+    paths = [table_path(base_dir, name) for name in names]
+    return (spark.sparkContext.applicationId, *[(path, path_version(spark, path)) for path in paths])
 
 
 def stop_words(spark: SparkSession, base_dir: str) -> list[str]:
-    key = _session_key(spark, table_path(base_dir, "stop_words"))
+    key = _inputs_key(spark, base_dir, "stop_words")
     with _lock:
         if key not in _stop_words:
             _stop_words[key] = stop_word_list(table(spark, base_dir, "stop_words"))
@@ -44,7 +47,7 @@ def train_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The classifier fitted on every valid training line of ``base_dir``."""
-    key = _session_key(spark, table_path(base_dir, "training_lines"), table_path(base_dir, "stop_words"))
+    key = _inputs_key(spark, base_dir, "training_lines", "stop_words")
     with _lock:
         model = _models.get(key)
     if model is None:
@@ -56,6 +59,6 @@ def sentiment_model(spark: SparkSession, base_dir: str) -> PipelineModel:
 
 def remember_model(spark: SparkSession, base_dir: str, model: PipelineModel) -> None:
     """Make ``model`` the session's classifier for ``base_dir``."""
-    key = _session_key(spark, table_path(base_dir, "training_lines"), table_path(base_dir, "stop_words"))
+    key = _inputs_key(spark, base_dir, "training_lines", "stop_words")
     with _lock:
         _models[key] = model

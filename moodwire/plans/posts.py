@@ -3,7 +3,7 @@ scoring of topic posts and per-post summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.functions.times import lag_micros, minute_of
@@ -59,11 +59,15 @@ def score_topic_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return predict(model, posts)
 
 
-def _distinct_topic_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def _distinct_topic_posts(spark: SparkSession, base_dir: str, received: Column | None = None) -> DataFrame:
     """One row per distinct topic status: its first delivery's fields and
-    the number of kept deliveries (copies pre-combined map-side)."""
+    the number of kept deliveries (copies pre-combined map-side).  With
+    ``received``, only deliveries that meet this condition count."""
     first = F.struct("received_at", "created_at", "text", "user_id", "hashtags", "retweet_of")
-    return (topic_posts(spark, base_dir).groupBy("status_id")
+    deliveries = topic_posts(spark, base_dir)
+    if received is not None:
+        deliveries = deliveries.where(received)
+    return (deliveries.groupBy("status_id")
             .agg(F.min_by(first, F.col("received_at")).alias("_first"), F.count("*").alias("deliveries"))
             .select("status_id", F.col("_first.created_at").alias("created_at"),
                     F.col("_first.received_at").alias("first_received"), "deliveries",
@@ -72,9 +76,9 @@ def _distinct_topic_posts(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("_first.retweet_of").alias("retweet_of")))
 
 
-def scored_distinct_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def scored_distinct_posts(spark: SparkSession, base_dir: str, received: Column | None = None) -> DataFrame:
     """Every distinct topic status scored once from its text."""
-    return predict(sentiment_model(spark, base_dir), _distinct_topic_posts(spark, base_dir))
+    return predict(sentiment_model(spark, base_dir), _distinct_topic_posts(spark, base_dir, received))
 
 
 def score_distinct_posts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ JSON export."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,6 +122,40 @@ def latest_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.latest_per_key(posts, ["tw_id"], ["created_at", "status_id"], ["status_id", "text"])
 
 
+HOURLY_SCHEMA = T.StructType(STORED_RESULT_SCHEMA.fields + [T.StructField("run", T.TimestampType())])
+
+
+def load_results_hour(store: st.KeyedStore, posts: DataFrame, model: PipelineModel, hour: int) -> bool:
+    """Write the topic posts received in one hour, counted from 1970, to a
+    result store keyed by creation second.  The latest post of a second wins.
+    The hour names the write, so loading it again changes nothing."""
+    start, end = F.timestamp_seconds(F.lit(hour * 3600)), F.timestamp_seconds(F.lit((hour + 1) * 3600))
+    received = topic.topic_filter(posts.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
+    winners = st.latest_per_key(received.withColumn("tw_id", topic.created_second()), ["tw_id"],
+                                ["created_at", "status_id"], ["text"])
+    rows = predict(model, winners.withColumnRenamed("text", "tw_text"), text_col="tw_text", out_col="tw_class")
+    return store.upsert(rows.withColumn("run", start), st.write_id_for(hour))
+
+
+def load_results_hourly(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load all topic posts into the result store, one run per hour of arrival,
+    and return the store with how many runs wrote each key and the last of them.
+
+    The stored results are loaded first, when the store is created.  A run
+    writes a key once, so the store's log counts the runs.
+    """
+    store = st.KeyedStore(spark, store_dir or work_dir(spark, "hourly-results"), HOURLY_SCHEMA, ["tw_id"])
+    store.upsert(stored_results(spark, base_dir).withColumn("run", F.lit(None)), st.write_id_for(1))
+    posts, model = table(spark, base_dir, "statuses"), sentiment_model(spark, base_dir)
+    hour = F.floor(F.unix_seconds("received_at") / 3600).alias("hour")
+    for row in topic.topic_filter(posts).select(hour).distinct().orderBy("hour").collect():
+        load_results_hour(store, posts, model, row.hour)
+    return store.log().groupBy("tw_id").agg(
+        F.max_by(F.struct("tw_text", "tw_class"), st.WRITE_ID).alias("_last"),
+        F.count("run").alias("writes"), F.max("run").alias("last_run")) \
+        .select("tw_id", "_last.tw_text", "_last.tw_class", "writes", "last_run")
+
+
 def merge_scored_results(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert newly scored topic posts into the existing result store keyed
     by creation second; new rows replace stored ones, the greatest
