@@ -9,12 +9,10 @@ each feed row meets the polls whose interval holds its arrival time.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators.ordering import interval_join, previous_in_order
+from moodwire.operators.ordering import interval_join, previous_in_order, running_totals
 
 POLL_ORDER = ["polled_at", "poll_id"]
 
@@ -32,50 +30,35 @@ def poll_intervals(polls: DataFrame, shared: bool = False) -> DataFrame:
     return out
 
 
-def typical_interval_seconds(intervals: DataFrame, lo: str = "since", hi: str = "polled_at",
-                             fallback: int = 60) -> int:
-    """Whole seconds of the median bounded interval, at least one.
-
-    The interval join compares a feed row with every interval overlapping
-    its time bucket, so buckets about as long as a typical interval keep
-    that to roughly two intervals per consumer; the exact bounds are checked
-    afterwards, so the bucket size changes the work, never the result.  One
-    approximate median over the polls, which are far fewer than feed rows.
-    """
-    length = (F.unix_micros(hi) - F.unix_micros(lo)) / 1_000_000
-    median = (intervals.where(F.col(lo).isNotNull())
-              .select(F.percentile_approx(length, 0.5, 1000).alias("m")).first()["m"])
-    if median is None:
-        return fallback
-    return max(1, math.ceil(median))
-
-
-def deliveries(feed: DataFrame, polls: DataFrame, shared: bool = False,
-               bucket_seconds: int | None = None) -> DataFrame:
+def deliveries(feed: DataFrame, polls: DataFrame, shared: bool = False) -> DataFrame:
     """One row per poll and delivered feed row.
 
     Per consumer (``shared=False``) each consumer keeps its own position;
     with ``shared=True`` one queue is emptied by whichever client polls
     first.  Feed rows after the last poll are never delivered; repeated
-    feed rows are delivered as often as they occur.  The join's time
-    buckets are ``bucket_seconds`` long, by default the typical interval.
+    feed rows are delivered as often as they occur.
     """
     intervals = poll_intervals(polls, shared).select("poll_id", "consumer", "since", "polled_at")
-    bucket = bucket_seconds or typical_interval_seconds(intervals)
-    return interval_join(feed, "received_at", intervals, "since", "polled_at", bucket)
-
-
-def delivery_stats(feed: DataFrame, polls: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
-    """Per consumer: polls, rows delivered, empty polls and largest batch."""
-    per_poll = (deliveries(feed.select("received_at"), polls, bucket_seconds=bucket_seconds)
-                .groupBy("poll_id").agg(F.count("*").alias("batch")))
-    all_polls = polls.select("poll_id", "consumer").join(per_poll, "poll_id", "left") \
-                     .withColumn("batch", F.coalesce("batch", F.lit(0)))
-    return all_polls.groupBy("consumer").agg(
-        F.count("*").alias("polls"),
-        F.sum("batch").cast("long").alias("delivered"),
-        F.sum(F.when(F.col("batch") == 0, 1).otherwise(0)).cast("long").alias("empty_polls"),
-        F.max("batch").cast("long").alias("max_batch"))
+    return interval_join(feed, "received_at", intervals, "since", "polled_at")
+
+
+def delivery_stats(feed: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per consumer: polls, rows delivered, empty polls and largest batch.
+
+    A poll delivers the rows the feed held at that time, less those it held
+    at the consumer's previous poll, so no row is matched with a poll.
+    """
+    times = feed.groupBy(F.col("received_at").alias("at")).agg(F.count("*").alias("rows")) \
+        .unionByName(polls.select(F.col("polled_at").alias("at"), F.lit(0).alias("rows")).distinct()) \
+        .groupBy("at").agg(F.sum("rows").alias("rows"))
+    held = running_totals(times, ["at"], "rows", "earlier") \
+        .select(F.col("at").alias("polled_at"), (F.col("earlier") + F.col("rows")).alias("held"))
+    seen = previous_in_order(polls.select("consumer", *POLL_ORDER).join(held, "polled_at"),
+                             ["consumer"], POLL_ORDER, "held", "held_before")
+    batch = F.col("held") - F.coalesce("held_before", F.lit(0))
+    return seen.withColumn("batch", batch).groupBy("consumer").agg(
+        F.count("*").alias("polls"), F.sum("batch").alias("delivered"),
+        F.count_if(F.col("batch") == 0).alias("empty_polls"), F.max("batch").alias("max_batch"))
 
 
 def consumer_positions(polls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ that has one row per range (bounded by the partition count, not the data).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.config import checkpoint_root
@@ -36,33 +36,42 @@ def _assign_ranges(df: DataFrame, cols: list[str], n_parts: int) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
+def running_totals(keys: DataFrame, order_cols: list[str], amount: str, out_col: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``amount`` over all rows that come earlier
+    in ``order_cols`` order, which must tell the rows apart.
+
+    Rows are range-partitioned and summed within each range.  The totals of
+    earlier ranges come from a table with one row per range.
+    """
+    ranged = _assign_ranges(keys, order_cols, partitions or _partitions(keys))
+    in_range = Window.partitionBy("_range").orderBy(*order_cols) \
+                     .rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    summed = ranged.withColumn("_before", F.coalesce(F.sum(amount).over(in_range), F.lit(0)))
+    return summed.join(F.broadcast(offsets), "_range") \
+                 .withColumn(out_col, F.col("_offset") + F.col("_before")).drop("_range", "_before", "_offset")
+
+
 def sequence_numbers(df: DataFrame, order_cols: list[str], carry_cols: list[str] | None = None,
                      out_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number the rows 1..N by ``order_cols`` without a single-task sort.
 
     Rows equal in all ``order_cols`` are treated as interchangeable copies:
     they are first collapsed to one row with a count (map-side combine), the
-    distinct keys are range-partitioned and numbered with a running sum per
-    range plus the offset of all earlier ranges, and each key is expanded
-    back to its copies' consecutive ids.  ``carry_cols`` are carried from
-    one of the copies.
+    distinct keys are numbered by the running total of these counts, and each
+    key is expanded back to its copies' consecutive ids.  ``carry_cols`` are
+    carried from one of the copies.
     """
     carry_cols = carry_cols or []
     n_parts = partitions or _partitions(df)
     keys = df.groupBy(*order_cols).agg(F.count("*").alias("_copies"),
                                        *[F.first(c).alias(c) for c in carry_cols])
-    ranged = _assign_ranges(keys, order_cols, n_parts)
-    in_range = Window.partitionBy("_range").orderBy(*order_cols) \
-                     .rowsBetween(Window.unboundedPreceding, -1)
-    numbered = ranged.withColumn("_before", F.coalesce(F.sum("_copies").over(in_range), F.lit(0)))
-    # One row per range: its size, and the total size of all earlier ranges.
-    totals = ranged.groupBy("_range").agg(F.sum("_copies").alias("_size"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    first_id = F.col("_offset") + F.col("_before") + 1
-    starts = (numbered.join(F.broadcast(offsets), "_range")
-              .withColumn("_first", first_id)
-              .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / ID_CHUNK)))))
+    starts = running_totals(keys, order_cols, "_copies", "_earlier", n_parts) \
+        .withColumn("_first", F.col("_earlier") + 1) \
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / ID_CHUNK))))
     spread = starts.repartition(n_parts, *order_cols, "_chunk")
     lo = F.col("_first") + F.col("_chunk") * ID_CHUNK
     hi = F.least(F.col("_first") + F.col("_copies") - 1, lo + (ID_CHUNK - 1))
@@ -93,28 +102,37 @@ def previous_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str
             .drop("_lag", "_carry", "_range"))
 
 
-def interval_join(rows: DataFrame, row_time: str, intervals: DataFrame, lo: str, hi: str,
-                  bucket_seconds: int = 60) -> DataFrame:
+# Bucket widths of the interval join, as powers of two in microseconds: about
+# 1 second, 17 seconds, 5 minutes, 1 hour, 20 hours, 13 days and 7 months.
+WIDTHS = range(20, 45, 4)
+
+
+def interval_join(rows: DataFrame, row_time: str, intervals: DataFrame, lo: str, hi: str) -> DataFrame:
     """Join each row to every interval ``(lo, hi]`` holding its time; a null
     ``lo`` is open to the past.
 
-    Spark has no range join, so both sides are keyed by time buckets: an
-    interval is repeated once per bucket it overlaps and rows meet it by an
-    equi-join on the bucket, then the exact bounds are checked.  No pair of
-    a row and an interval that does not overlap its bucket is formed.
+    Spark has no range join, so both sides are keyed by time buckets and meet
+    by an equi-join, after which the exact bounds are checked.  An interval
+    uses the smallest width of which sixteen cover it, so it takes at most 17
+    buckets (more only beyond nine years) however long it is, and those of a
+    long interval are spread over tasks.  Rows are repeated once per width
+    that some interval uses.
     """
-    micros = bucket_seconds * 1_000_000
-    row_bucket = F.floor(F.unix_micros(F.col(row_time)) / micros)
-    keyed_rows = rows.withColumn("_bucket", row_bucket)
-    first_bucket = keyed_rows.agg(F.min("_bucket").alias("b")).first()["b"]
-    if first_bucket is None:
-        return keyed_rows.join(intervals.withColumn("_bucket", F.lit(None).cast("long")),
-                               "_bucket").drop("_bucket")
-    lo_b = F.coalesce(F.floor(F.unix_micros(F.col(lo)) / micros), F.lit(first_bucket))
-    lo_b = F.greatest(lo_b, F.lit(first_bucket))
-    hi_b = F.floor(F.unix_micros(F.col(hi)) / micros)
-    spread = (intervals.where(lo_b <= hi_b)
-              .withColumn("_bucket", F.explode(F.sequence(lo_b, hi_b))))
-    t = F.col(row_time)
-    cond = (t <= F.col(hi)) & (F.col(lo).isNull() | (t > F.col(lo)))
-    return keyed_rows.join(spread, "_bucket").where(cond).drop("_bucket")
+    t, start, end = (F.unix_micros(F.col(c)) for c in (row_time, lo, hi))
+    first = rows.agg(F.min(t).alias("t")).first()["t"]
+    start = F.greatest(F.coalesce(start, F.lit(first) - 1), F.lit(first) - 1)
+    fits = [F.when(end - start <= F.lit(16 << w), F.lit(w)) for w in WIDTHS]
+    sized = intervals.withColumn("_width", F.coalesce(*fits, F.lit(WIDTHS[-1]))).where(start < end)
+    used = sorted(r["_width"] for r in sized.select("_width").distinct().collect())
+
+    def bucket(time: Column, width: int) -> Column:
+        return F.shiftright(time, width)
+
+    def by_width(make) -> Column:
+        return F.coalesce(*[F.when(F.col("_width") == w, make(w)) for w in WIDTHS])
+
+    keyed = rows.withColumn("_width", F.explode(F.lit(used).cast("array<int>"))) \
+                .withColumn("_bucket", by_width(lambda w: bucket(t, w)))
+    spread = sized.withColumn("_bucket", F.explode(by_width(lambda w: F.sequence(bucket(start, w), bucket(end, w)))))
+    inside = (F.col(row_time) <= F.col(hi)) & (F.col(lo).isNull() | (F.col(row_time) > F.col(lo)))
+    return keyed.join(spread, ["_width", "_bucket"]).where(inside).drop("_width", "_bucket")

@@ -40,12 +40,13 @@ def sequence_number(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_feed_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scored feed as numbered JSON records (id, cleaned text, class
-    name), written as JSON lines and returned as a table.  Each distinct
-    row is scored once; its copies share the score."""
-    rows = topic_posts(spark, base_dir).select(*FEED_ORDER, "text")
-    numbered = sequence_numbers(rows, FEED_ORDER, carry_cols=["text"])
-    scored = predict(sentiment_model(spark, base_dir), numbered, out_col="pred")
-    out = json_records(scored.select("id", "status_id", clean_text("text").alias("text"), "pred"),
+    name), written as JSON lines and returned as a table.  Posts are scored
+    before they are numbered, and numbering stores its rows, so writing and
+    returning the records scores nothing again."""
+    scored = predict(sentiment_model(spark, base_dir), topic_posts(spark, base_dir).select(*FEED_ORDER, "text"),
+                     out_col="pred")
+    numbered = sequence_numbers(scored, FEED_ORDER, carry_cols=["text", "pred"])
+    out = json_records(numbered.select("id", "status_id", clean_text("text").alias("text"), "pred"),
                        "id", "text", "pred")
     write_json_lines(out, out_dir or f"{work_dir(spark, 'export-feed')}/json")
     return out

@@ -140,15 +140,18 @@ def test_interval_join_equals_brute_force(spark):
     ivs = []
     for j in range(30):
         hi = rnd.randint(0, 1100)
-        lo = None if j % 7 == 0 else hi - rnd.randint(0, 300)
+        # From a second to a year long, so that every bucket width is used.
+        lo = None if j % 7 == 0 else hi - rnd.choice([0, 1, 10, 300, 5000, 100_000, 3_000_000, 30_000_000])
         ivs.append((j, lo, hi))
     intervals = spark.createDataFrame(ivs, "iid int, lo_s long, hi_s long") \
         .withColumn("lo", F.timestamp_seconds("lo_s")).withColumn("hi", F.timestamp_seconds("hi_s"))
-    got = ordering.interval_join(rows, "received_at", intervals, "lo", "hi", bucket_seconds=45)
+    got = ordering.interval_join(rows, "received_at", intervals, "lo", "hi")
     pairs = sorted((r.rid, r.iid) for r in got.collect())
     brute = sorted((rid, j) for rid, s in [(r.rid, r.s) for r in rows.collect()]
                    for j, lo, hi in ivs if s <= hi and (lo is None or s > lo))
     assert pairs == brute
+    assert ordering.interval_join(rows.where("false"), "received_at", intervals, "lo", "hi").count() == 0
+    assert ordering.interval_join(rows, "received_at", intervals.where("false"), "lo", "hi").count() == 0
 
 
 def test_keyed_store_upsert_latest_wins_and_is_idempotent(spark, scratch_dir):
