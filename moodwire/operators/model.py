@@ -67,7 +67,12 @@ def _with_model_text(df: DataFrame, text_col: str) -> DataFrame:
 
 def fit_sentiment_model(examples: DataFrame, stop_words: list[str],
                         num_features: int = NUM_FEATURES, reg: float = 0.0) -> PipelineModel:
-    """Fit on ``label INT, text STRING`` examples (labels not re-indexed)."""
+    """Fit on ``label INT, text STRING`` examples (labels not re-indexed).
+    Labels number the classes, so negative ones raise an error that shows
+    some of their rows."""
+    negative = examples.where("label < 0").drop("text").take(5)
+    if negative:
+        raise ValueError(f"labels must not be negative: {[r.asDict() for r in negative]}")
     train = _with_model_text(examples.select(F.col("label").cast("double").alias("label"), "text"),
                              "text")
     return sentiment_pipeline(stop_words, num_features, reg).fit(train)

@@ -3,7 +3,9 @@ classifier, so no SQL statement can state them."""
 
 from pyspark.sql import functions as F
 
+from moodwire.operators.model import predict
 from moodwire.plans import posts, windows
+from moodwire.plans.common import sentiment_model
 
 
 def _dict(df, key, value):
@@ -52,15 +54,15 @@ def test_distinct_posts_match_per_row_scores(spark, sf01):
     assert joined.where(~F.col("sentiment").eqNullSafe(F.col("s"))).count() == 0
 
 
-def test_retweet_agreement_semantics(spark, sf01):
+def test_retweet_agreement_compares_first_deliveries(spark, sf01):
+    first = predict(sentiment_model(spark, sf01), posts.dedup_redeliveries(spark, sf01)).collect()
+    sentiment = {r.status_id: r.sentiment for r in first}
+    on_topic = {r.status_id for r in posts.topic_posts(spark, sf01).select("status_id").distinct().collect()}
+    expected = {}
+    for r in first:
+        if r.status_id in on_topic and r.retweet_of in sentiment:
+            a, b = r.sentiment, sentiment[r.retweet_of]
+            expected[r.status_id] = (r.retweet_of, a, b, None if a is None or b is None else a == b)
     rows = posts.retweet_agreement(spark, sf01).collect()
-    assert rows
-    ids = posts.statuses(spark, sf01).select("status_id").distinct()
-    known = {r.status_id for r in ids.collect()}
-    for r in rows:
-        assert r.retweet_of in known
-        if r.sentiment is None or r.original_sentiment is None:
-            assert r.agree is None
-        else:
-            assert r.agree == (r.sentiment == r.original_sentiment)
-    assert len({r.status_id for r in rows}) == len(rows)
+    assert expected and len(rows) == len(expected)
+    assert {r.status_id: tuple(r)[1:] for r in rows} == expected

@@ -167,3 +167,10 @@ def test_tuning_counts_every_line_once_and_saves_the_choice(spark, sf001, scratc
     assert (chosen.correct, chosen.reg) == max((r.correct, r.reg) for r in rows)
     assert load_model(path).stages[-1].getRegParam() == chosen.reg
     assert all(r.correct > lines / 2 for r in rows)
+
+
+def test_negative_labels_are_named(spark):
+    from moodwire.operators.model import fit_sentiment_model
+    examples = spark.createDataFrame([(1, 0, "bad"), (2, 4, "good"), (77, -3, "odd")], "line_id long, label int, text string")
+    with pytest.raises(ValueError, match="77"):
+        fit_sentiment_model(examples, [])
