@@ -122,9 +122,9 @@ class KeyedStore:
         """Every row ever written, with its write id."""
         return self._writes_between(None)
 
-    def written(self, write_id: str) -> DataFrame:
-        """The rows of one committed write."""
-        return self.spark.read.schema(self.schema).parquet(self._committed(write_id))
+    def written(self, *write_ids: str) -> DataFrame:
+        """The rows of some committed writes."""
+        return self.spark.read.schema(self.schema).parquet(*[self._committed(i) for i in write_ids])
 
     def _latest_base(self) -> str | None:
         prefix = f"{WRITE_ID}="
