@@ -98,15 +98,17 @@ def enough_visits(orders: list[list[int]], wanted: list[list[int]], recall: floa
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.96,
                        sample_rows: int = 20_000, calibration_queries: int = 256,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """For each query about ``recall`` of its ``k`` rows of largest inner
-    product: query_id, rank (from 1), vec_id and the exact score.
+    """For each query ``k`` rows, on average about ``recall`` of them among its
+    ``k`` of largest inner product: query_id, rank (from 1), vec_id and the
+    exact score.  A query has fewer rows only where no more exist.
 
     A k-means tree is fitted on at most ``sample_rows`` rows, chosen by a hash
     of their ids, and every row is filed under its leaf.  At most
     ``calibration_queries`` queries are answered exactly over all rows, which
     shows how many leaves a query must visit.  All queries then visit that
-    many, in best-bin-first order.  Leaves are searched in shards of bounded
-    size, so a vector repeated many times does not end in one task.
+    many, in best-bin-first order, and go on while these leaves hold fewer than
+    ``k`` rows that may match.  Leaves are searched in shards of bounded size,
+    so a vector repeated many times does not end in one task.
 
     A row never matches a query of its own id, and ties go to the smaller id.
     Vectors that are null, zero or hold null or non-finite components take no
@@ -155,13 +157,22 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     end = full["count"].cumsum()
     spans = np.full((len(tree.leaves), 2), (0, -1))
     spans[full["leaf"]] = np.column_stack([(end - full["count"]) // SHARD_ROWS, (end - 1) // SHARD_ROWS])
+    held = np.zeros(len(tree.leaves), dtype=np.int64)
+    held[full["leaf"]] = full["count"]
+    # Rows of a query's own id never match it.  Most ids have one row at most.
+    repeated = index.groupBy(F.col("vec_id").alias("query_id")).agg(F.count("*").alias("own")).where("own > 1")
+    routed = asked.join(repeated, "query_id", "left").select("query_id", "vector", F.coalesce("own", F.lit(1)).alias("own"))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for query_id, vector, far in zip(batch["query_id"], batch["vector"], query_distances(batch["vector"])):
-                by_shard = defaultdict(list)
-                for leaf, _ in zip(tree.visits(far), range(visits)):
+            for query_id, vector, own, far in zip(batch["query_id"], batch["vector"], batch["own"],
+                                                  query_distances(batch["vector"])):
+                by_shard, rows_seen = defaultdict(list), 0
+                for opened, leaf in enumerate(tree.visits(far)):
+                    if opened >= visits and rows_seen >= k + own:
+                        break
+                    rows_seen += held[leaf]
                     for shard in range(spans[leaf, 0], spans[leaf, 1] + 1):
                         by_shard[shard].append(leaf)
                 out += [(query_id, vector, shard, leaves) for shard, leaves in by_shard.items()]
@@ -176,7 +187,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     tiles = max(1, -(-asked.count() // TILE_QUERIES))
     sizes = F.broadcast(spark.createDataFrame([(n, int(a), int(b)) for n, (a, b) in enumerate(spans)],
                                               "leaf long, first long, last long"))
-    left = asked.mapInPandas(route, "query_id long, vector array<double>, shard long, leaves array<long>") \
+    left = routed.mapInPandas(route, "query_id long, vector array<double>, shard long, leaves array<long>") \
                 .withColumn("tile", F.pmod(F.xxhash64("query_id"), F.lit(tiles)))
     right = index.join(sizes, "leaf") \
         .withColumn("shard", F.col("first") + F.pmod(F.monotonically_increasing_id(), F.col("last") - F.col("first") + 1)) \

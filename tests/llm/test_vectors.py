@@ -53,6 +53,20 @@ def test_tree_search_finds_most_neighbours(spark, vectors):
     assert hits >= 0.9 * 600
 
 
+def test_queries_in_sparse_regions_get_all_their_rows(spark):
+    rng = np.random.default_rng(5)
+    # Small tight clusters beside one vector repeated a thousand times: one leaf
+    # holds all neighbours of most queries, but too few rows for the others.
+    centres = np.repeat(5 * rng.normal(size=(60, 8)), 8, axis=0)
+    some = np.concatenate([np.tile(5 * rng.normal(size=8), (1000, 1)), centres + 0.01 * rng.normal(size=centres.shape)])
+    ids = [*range(len(some) - 30), *[len(some) - 1] * 30]  # the last id has 30 rows, which never match it
+    rows = spark.createDataFrame([(i, v.tolist(), "") for i, v in zip(ids, some)], SCHEMA)
+    asked = rows.where("vec_id % 10 = 0 or vec_id >= 1000")
+    found = nearest_neighbours(rows, asked, k=20, recall=0.5)
+    counts = {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == {r.vec_id: 20 for r in asked.select("vec_id").distinct().collect()}
+
+
 def test_fewer_rows_than_wanted_and_none(spark):
     rows = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [2.0, 2.0], ""), (2, [2.0, 2.0], "")], SCHEMA)
     for found in (exact_top_k(rows, rows.limit(1), k=5), nearest_neighbours(rows, rows.where("vec_id = 0"), k=5)):
