@@ -118,14 +118,19 @@ class KeyedStore:
     def _with_write_id(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField(WRITE_ID, T.StringType())])
 
-    def log(self) -> DataFrame:
-        """Every row ever written, with its write id."""
-        return self._writes_between(None)
+    def log(self, after: str | None = None, upto: str | None = None) -> DataFrame:
+        """Every row ever written, with its write id, or only those of the
+        writes after ``after`` and up to ``upto``."""
+        return self._writes_between(after, upto)
 
     def written(self, *write_ids: str) -> DataFrame:
         """The rows of some committed writes."""
         return self.spark.read.schema(self.schema).parquet(*[self._committed(i) for i in write_ids])
 
+    def newest_write(self) -> str | None:
+        """The id of the newest committed write."""
+        return next((i for i in reversed(self._write_ids()) if self.has_write(i)), None)
+
     def _latest_base(self) -> str | None:
         prefix = f"{WRITE_ID}="
         bases = [d[len(prefix):] for d in list_dirs(self.spark, self.base_path)
@@ -183,7 +188,7 @@ class KeyedStore:
         base, so later reads skip the log folders it covers.  Nothing is
         deleted; compacting twice at the same write adds nothing.  Returns
         the write id the base covers."""
-        upto = next((i for i in reversed(self._write_ids()) if self.has_write(i)), None)
+        upto = self.newest_write()
         if upto is None:
             return None
         target = f"{self.base_path}/{WRITE_ID}={upto}"

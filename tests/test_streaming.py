@@ -4,9 +4,11 @@ loses nothing, watermarked deduplication, and durable feed positions."""
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from moodwire.operators.store import KeyedStore
+from moodwire.operators.store import KeyedStore, batch_write_id
 from moodwire.plans import common, feed, posts, streams
 from moodwire.schemas import STATUS_SCHEMA
 from moodwire.streaming import jobs
@@ -112,6 +114,32 @@ def test_drain_returns_only_new_rows(spark, scratch_dir):
     assert jobs.drain_feed(spark, feed_dir, f"{scratch_dir}/other", 1).count() == 3
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_drain_after_a_failed_one_returns_all_its_rows(spark, scratch_dir, monkeypatch, written):
+    feed_dir, consumer = f"{scratch_dir}/feed", f"{scratch_dir}/consumer"
+    schema = "status_id long, created_at timestamp, received_at timestamp, created_sec long, text string, sentiment string"
+    for i in (1, 2):
+        spark.createDataFrame([(i, None, None, 0, f"t{i}", "Positive")], schema).coalesce(1) \
+             .write.mode("append").parquet(feed_dir)
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    upsert, failures = KeyedStore.upsert, []
+
+    def fail_once(store, rows, write_id=None, **options):
+        second = write_id == batch_write_id(1) and not failures
+        if written or not second:
+            upsert(store, rows, write_id, **options)
+        if second:
+            failures.append(write_id)
+            raise OSError("the second batch fails once")
+
+    monkeypatch.setattr(KeyedStore, "upsert", fail_once)
+    with pytest.raises(StreamingQueryException):
+        jobs.drain_feed(spark, feed_dir, consumer, 1)
+    again = jobs.drain_feed(spark, feed_dir, consumer, 2)
+    assert sorted((r.status_id, r.drain_no) for r in again.collect()) == [(1, 2), (2, 2)]
+    assert jobs.drain_feed(spark, feed_dir, consumer, 3).count() == 0
+
+
 def test_live_pipeline_runs_continuously(spark, sf01, scratch_dir):
     landing = f"{scratch_dir}/landing"
     statuses = common.table(spark, sf01, "statuses")
