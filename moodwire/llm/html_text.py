@@ -34,8 +34,10 @@ BLOCKS = set("html body address article aside blockquote center dd details dialo
              "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th "
              "thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style noscript template title textarea select button option svg math iframe object audio "
-             "video canvas".split())
+UNSEEN = set("head script style noscript template title textarea select button option svg iframe object audio video "
+             "canvas annotation annotation-xml".split())
+# Any other tag, or text, ends a head that is still open.
+IN_HEAD = set("html head base link meta title style script noscript template".split())
 # An opening tag ends an open element of these kinds first, unless a boundary stands between.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
@@ -59,6 +61,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD and self.open[-1][0] == "head":
+            self.handle_endtag("head")
         if tag in UNSEEN:
             if tag == "head" and self.unseen:
                 return
@@ -102,6 +106,8 @@ class Page(HTMLParser):
                 self.links -= done == "a"
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.unseen:
             block = self.open[-1][1]
             self.pieces.append((block, data))

@@ -33,6 +33,18 @@ def test_keeps_the_article_and_nothing_else(spark, layout):
     assert [(r.page_id, r.text, r.n_chars) for r in rows] == [(1, TEXT, len(TEXT))]
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation encoding=x>a=2</annotation></math> holds.</p>", "So a=2 holds."),
+    ("<head><title>x</title><meta charset=utf-8><style>p {}</style><p>No body tag.</p>", "No body tag."),
+    ("<head><title>x</title>\n<svg><text>x</text></svg><p>A drawing first.</p>", "A drawing first."),
+    ("<head><title>x</title> Text alone.", "Text alone."),
+    ("<head><noscript><img src=x></noscript><title>x</title></head><body><p>A full head.</p>", "A full head."),
+])
+def test_visible_text_is_read(html, text):
+    page = Page(html)
+    assert page.text(np.ones(len(page.tags), dtype=bool)) == text
+
+
 def test_unseen_layouts():
     composer, trees = Composer(77, []), fitted_trees(())
     pages = [Page(composer.page()) for _ in range(300)]
