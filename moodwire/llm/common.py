@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from moodwire.config import work_dir
 # The white space that separates words: space and the controls \x09 to \x0D.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+SLICE = 1 << 20            # bytes of a text split into words at a time
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -40,3 +44,24 @@ def hashed_sample(rows: DataFrame, key: str, n: int) -> DataFrame:
     share = min(1.0, (2 * n + 100) / max(1, rows.count()))
     order = F.xxhash64(key)
     return rows.where(F.pmod(order, F.lit(1 << 40)) < int(share * (1 << 40))).orderBy(order, key).limit(n)
+
+
+def split_in_slices(data: bytes, size: int = SLICE) -> Iterator[list[bytes]]:
+    """The words of a text whose only white space is the blank, in order, a
+    bounded slice of it at a time."""
+    at = 0
+    while at < len(data):
+        end = data.find(b" ", at + size)
+        end = end if end >= 0 else len(data)
+        yield data[at:end].split()
+        at = end
+
+
+def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of some arrays, ascending, and how often they occur."""
+    found = [np.unique(part, return_counts=True) for part in parts]
+    if len(found) == 1:
+        return found[0]
+    values, which = np.unique(np.concatenate([np.empty(0, np.int64), *[v for v, _ in found]]), return_inverse=True)
+    counts = np.concatenate([np.empty(0, np.int64), *[n for _, n in found]])
+    return values, np.bincount(which, counts, len(values)).astype(np.int64)

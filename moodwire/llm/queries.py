@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,14 @@ from moodwire.llm.near_duplicates import near_duplicate_groups
 from moodwire.llm.neighbours import nearest_neighbours
 from moodwire.llm.packing import pack_documents
 from moodwire.llm.passages import remove_repeated_passages
+from moodwire.llm.quality import quality_checks
+from moodwire.llm.ranking import rank_documents
 from moodwire.llm.search import exact_top_k
 from moodwire.llm.toxicity import toxicity_scores
 from moodwire.sources.tables import read_table
 
+RANKED_DOCUMENTS_SQL = resources.files("moodwire.llm").joinpath("sql", "ranked_documents.sql").read_text(encoding="utf-8")
+
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document keeps after lines shared by three or more are dropped."""
@@ -63,9 +69,22 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document keeps after passages of 400 repeated bytes are cut."""
     out = remove_repeated_passages(read_table(spark, base_dir, "documents"))
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article of every web page."""
     return extract_main_text(read_table(spark, base_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's measures and whether it is fit for training."""
+    checked = quality_checks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return checked.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          "base_failed", "kept", "good")
