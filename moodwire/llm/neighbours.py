@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.llm.common import hashed_sample, materialize
-from moodwire.llm.search import (SHARD_ROWS, TILE_QUERIES, exact_top_k, inner_products, matrix, merge_top_lists,
-                                  tile_top_k, usable)
+from moodwire.llm.leaf_search import Spans, search_leaves
+from moodwire.llm.search import SHARD_ROWS, exact_top_k, inner_products, matrix, usable
 
 
 def fitted(vectors: np.ndarray, width: int, norm: float) -> np.ndarray:
@@ -108,7 +107,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     shows how many leaves a query must visit.  All queries then visit that
     many, in best-bin-first order, and go on while these leaves hold fewer than
     ``k`` rows that may match.  Leaves are searched in shards of bounded size,
-    so a vector repeated many times does not end in one task.
+    so a vector repeated many times does not end in one task.  Leaves that a
+    query does not visit cost it nothing.
 
     A row never matches a query of its own id, and ties go to the smaller id.
     Vectors that are null, zero or hold null or non-finite components take no
@@ -151,48 +151,25 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     visits = enough_visits([list(tree.visits(far)) for far in query_distances(trial["vector"])],
                            [list(leaves.get(i, [])) for i in trial["query_id"]], recall)
 
-    # One row per leaf, so at most as many as the sample has rows.  Small leaves
-    # share a shard and full ones span several.
-    full = index.groupBy("leaf").count().toPandas().sort_values("leaf", ignore_index=True)
-    end = full["count"].cumsum()
-    spans = np.full((len(tree.leaves), 2), (0, -1))
-    spans[full["leaf"]] = np.column_stack([(end - full["count"]) // SHARD_ROWS, (end - 1) // SHARD_ROWS])
-    held = np.zeros(len(tree.leaves), dtype=np.int64)
-    held[full["leaf"]] = full["count"]
     # Rows of a query's own id never match it.  Most ids have one row at most.
-    repeated = index.groupBy(F.col("vec_id").alias("query_id")).agg(F.count("*").alias("own")).where("own > 1")
-    routed = asked.join(repeated, "query_id", "left").select("query_id", "vector", F.coalesce("own", F.lit(1)).alias("own"))
+    repeated = index.groupBy(F.col("vec_id").alias("query_id")).agg(F.count("*").alias("copies")).where("copies > 1")
+    shards = Spans(index, "leaf", SHARD_ROWS)
+    held = np.pad(shards.rows, (0, len(tree.leaves) - len(shards.rows)))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for query_id, vector, own, far in zip(batch["query_id"], batch["vector"], batch["own"],
-                                                  query_distances(batch["vector"])):
-                by_shard, rows_seen = defaultdict(list), 0
-                for opened, leaf in enumerate(tree.visits(far)):
-                    if opened >= visits and rows_seen >= k + own:
+            for copies, far in zip(batch["copies"], query_distances(batch["vector"])):
+                chosen, rows_seen = [], 0
+                for leaf in tree.visits(far):
+                    if len(chosen) >= visits and rows_seen >= k + copies:
                         break
+                    chosen.append(leaf)
                     rows_seen += held[leaf]
-                    for shard in range(spans[leaf, 0], spans[leaf, 1] + 1):
-                        by_shard[shard].append(leaf)
-                out += [(query_id, vector, shard, leaves) for shard, leaves in by_shard.items()]
-            yield pd.DataFrame(out, columns=["query_id", "vector", "shard", "leaves"])
-
-    def visited(queries: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-        seen = np.zeros((len(queries), len(spans)), dtype=bool)
-        for row, leaves in zip(seen, queries["leaves"]):
-            row[leaves] = True
-        return seen[:, rows["leaf"]]
-
-    tiles = max(1, -(-asked.count() // TILE_QUERIES))
-    sizes = F.broadcast(spark.createDataFrame([(n, int(a), int(b)) for n, (a, b) in enumerate(spans)],
-                                              "leaf long, first long, last long"))
-    left = routed.mapInPandas(route, "query_id long, vector array<double>, shard long, leaves array<long>") \
-                .withColumn("tile", F.pmod(F.xxhash64("query_id"), F.lit(tiles)))
-    right = index.join(sizes, "leaf") \
-        .withColumn("shard", F.col("first") + F.pmod(F.monotonically_increasing_id(), F.col("last") - F.col("first") + 1)) \
-        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long"))))
-    lists = left.groupBy("tile", "shard").cogroup(
-        right.select("tile", "shard", "vec_id", "vector", "leaf").groupBy("tile", "shard")).applyInPandas(
-        tile_top_k(k, inner_products, "float64", visited), "query_id long, vec_id long, score double, shard long")
-    return merge_top_lists(lists, k, int(spans.max()) + 1)
+                out.append(chosen)
+            yield batch[["query_id", "vector"]].assign(own=batch["query_id"], home=[leaves[0] for leaves in out], leaves=out)
+
+    routed = materialize(
+        asked.join(repeated, "query_id", "left").select("query_id", "vector", F.coalesce("copies", F.lit(1)).alias("copies"))
+             .mapInPandas(route, "query_id long, vector array<double>, own long, home long, leaves array<long>"), "routed-queries")
+    return search_leaves(index, shards, routed, k, inner_products, "float64")
