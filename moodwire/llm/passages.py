@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.common import materialize
 from moodwire.llm.near_duplicates import mixed
-from moodwire.llm.suffixes import suffix_array
+from moodwire.llm.suffixes import common_prefixes, suffix_array
 
 BLOCK = 1 << 20            # bytes of a text looked at together
 GROUP_REGIONS = 2048       # regions sorted together, on average
@@ -103,13 +104,26 @@ def region_texts(length: int):
     return run
 
 
-def byte_suffix_order(bodies: list[bytes], rolling: RollingHash, starts: np.ndarray, windows: np.ndarray,
-                      length: int) -> np.ndarray:
-    """Order ``starts`` so that those followed by the same ``length`` bytes
-    stand together; ``windows`` has hashes of those bytes.
+def range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The least of ``values`` from each first to each last place, both included."""
+    out, span = np.empty(len(first), dtype=values.dtype), 1
+    while True:
+        some = np.flatnonzero((last - first + 1 >= span) & (last - first + 1 < 2 * span))
+        out[some] = np.minimum(values[first[some]], values[last[some] - span + 1])
+        if not len(first) or (last - first + 1).max() < 2 * span:
+            return out
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
+
 
-    The suffix array is built over words, each with the blank that ends it.
-    Then a byte's suffix is the rest of its word and a suffix of words.
+def sorted_windows(bodies: list[bytes], rolling: RollingHash, starts: np.ndarray, windows: np.ndarray,
+                   length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``starts`` in an order where equal ``length`` bytes stand together, and
+    whether each is followed by the same bytes as the one before it.
+
+    A suffix array is built over words, each with the blank that ends it.  A
+    byte's suffix is the rest of its word and a suffix of words, so two
+    neighbours share the rest and what their suffixes of words have in common.
+    ``windows`` has hashes of the bytes, for words longer than ``length``.
     """
     blob = b"".join(bodies)
     data, ends = np.frombuffer(blob, dtype=np.uint8), np.cumsum([len(b) for b in bodies])
@@ -117,15 +131,32 @@ def byte_suffix_order(bodies: list[bytes], rolling: RollingHash, starts: np.ndar
     blank[ends - 1] = True
     word_ends = np.flatnonzero(blank) + 1
     words = [blob[a:b] for a, b in zip(np.r_[0, word_ends[:-1]], word_ends)]
-    number = {word: n for n, word in enumerate(sorted(set(words)), 2)}
+    kinds = [b"", b"", *sorted(set(words))]
+    number = {word: n for n, word in enumerate(kinds)}
     closing = np.searchsorted(word_ends, ends) + 1  # each body is closed by symbol 1, all of them by 0
-    symbols = np.insert(np.array([number[w] for w in words]), closing, 1).tolist() + [0]
-    rank = np.empty(len(symbols), dtype=np.int64)
-    rank[suffix_array(symbols)] = np.arange(len(symbols))
+    symbols = np.append(np.insert(np.array([number[w] for w in words]), closing, 1), 0)
+    text = symbols.tolist()
+    order = suffix_array(text)
+    same, order = np.array(common_prefixes(text, order)), np.array(order)
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    # What neighbouring suffixes share in bytes: whole words, then the start of the first that differ.
+    at = np.r_[0, np.cumsum(np.array([len(w) for w in kinds])[symbols])]
+    shared = at[order + same] - at[order]
+    differing, which = np.unique(symbols[order[1:] + same[1:]] * len(kinds) + symbols[order[:-1] + same[1:]], return_inverse=True)
+    shared[1:] += np.array([len(commonprefix([kinds[pair // len(kinds)][:length], kinds[pair % len(kinds)][:length]]))
+                            for pair in differing.tolist()], dtype=np.int64)[which]
+
     word = np.searchsorted(word_ends, starts, side="right")
     following = rank[word + 1 + np.searchsorted(ends, starts, side="right")]
-    rest = np.where(word_ends[word] - starts < length, rolling.between(starts, word_ends[word]), windows)
-    return np.lexsort((following, rest))
+    left = word_ends[word] - starts
+    rest = np.where(left < length, rolling.between(starts, word_ends[word]), windows)
+    places = np.lexsort((following, rest))
+    again = np.r_[False, rest[places][1:] == rest[places][:-1]]
+    unsure = np.flatnonzero(again & (left[places] < length))
+    common = range_minima(shared, following[places[unsure - 1]] + 1, following[places[unsure]])
+    again[unsure] = left[places[unsure]] + common >= length
+    return places, again
 
 
 def repeated_windows(length: int):
@@ -140,8 +171,8 @@ def repeated_windows(length: int):
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts, rolling = begins[owner] + offset, RollingHash(b"".join(bodies))
         windows = rolling.between(starts, starts + length)
-        order = byte_suffix_order(bodies, rolling, starts, windows, length)
-        same = windows[order][1:] == windows[order][:-1]
+        order, same = sorted_windows(bodies, rolling, starts, windows, length)
+        same = same[1:]
         again = np.zeros(len(order), dtype=bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
         hit = np.flatnonzero(again)

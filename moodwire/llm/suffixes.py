@@ -74,3 +74,24 @@ def suffix_array(text: list[int]) -> list[int]:
             free[start] += 1
             s = before[s]
     return out
+
+
+def common_prefixes(text: list[int], order: list[int]) -> list[int]:
+    """How many symbols each suffix shares with the one before it in ``order``.
+
+    Taken in text order, a suffix shares at most one symbol less than the
+    suffix that begins one symbol earlier, so the comparisons never start over.
+    """
+    place, out, same = [0] * len(text), [0] * len(text), 0
+    for at, s in enumerate(order):
+        place[s] = at
+    for s, at in enumerate(place):
+        if not at:
+            same = 0
+            continue
+        other = order[at - 1]
+        while text[s + same] == text[other + same]:
+            same += 1
+        out[at] = same
+        same = max(0, same - 1)
+    return out

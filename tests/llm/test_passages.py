@@ -5,17 +5,40 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
-from moodwire.llm.passages import remove_repeated_passages
-from moodwire.llm.suffixes import suffix_array
+from moodwire.llm import passages
+from moodwire.llm.passages import remove_repeated_passages, repeated_windows
+from moodwire.llm.suffixes import common_prefixes, suffix_array
 
 
 def test_suffix_array_sorts_all_suffixes():
     rng = random.Random(5)
     for _ in range(3000):
         text = [rng.randint(1, rng.choice([1, 2, 3, 9])) for _ in range(rng.randint(0, 16))] + [0]
-        assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+        order = suffix_array(text)
+        assert order == sorted(range(len(text)), key=lambda i: text[i:])
+        shared = [next(n for n in range(len(text)) if text[a + n] != text[b + n]) for a, b in zip(order, order[1:])]
+        assert common_prefixes(text, order) == [0, *shared]
+
+
+def repeats_found(texts: list[bytes], length: int) -> set[tuple[int, int]]:
+    """Text and offset of each window found to stand more than once."""
+    group = pd.DataFrame({"anchor": 1, "region": range(len(texts)), "part": 0, "parts": 1, "body": texts})
+    found = repeated_windows(length)(group)
+    return {(row.region, at) for row in found.itertuples() for at in range(row.first, row.last + 1)}
+
+
+def test_suffix_order_decides_what_repeats(monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["a", "ab", "abc", "b\n", "bc", "longer", ""], k=20)).encode() for _ in range(50)]
+    texts = list(dict.fromkeys(t for t in texts if len(t) >= 12))
+    seen = Counter(t[i:i + 12] for t in texts for i in range(len(t) - 11))
+    expected = {(n, i) for n, t in enumerate(texts) for i in range(len(t) - 11) if seen[t[i:i + 12]] > 1}
+    assert expected and repeats_found(texts, 12) == expected
+    monkeypatch.setattr(passages, "suffix_array", lambda text: [len(text) - 1, *range(len(text) - 1)])
+    assert repeats_found(texts, 12) != expected
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple]:
