@@ -85,14 +85,20 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def _entries(spark: SparkSession, path: str) -> list:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return list(fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    return sorted(st.getPath().getName() for st in _entries(spark, path) if st.isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of all that lies in ``path`` (empty when it does not exist)."""
+    return sorted(st.getPath().getName() for st in _entries(spark, path))
 
 
 def move_path(spark: SparkSession, source: str, target: str) -> None:

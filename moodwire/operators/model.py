@@ -10,6 +10,7 @@ only driver-side state is the fitted weight matrix.
 from __future__ import annotations
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.config import move_path, path_exists
+from moodwire.config import list_dirs, list_names, move_path, path_exists
 from moodwire.functions.labels import decode_label
 from moodwire.operators.tokens import NUM_FEATURES
 
@@ -133,28 +134,44 @@ def class_probabilities(model: PipelineModel, df: DataFrame, id_cols: list[str],
             .withColumn("label", F.col("label").cast("int")))
 
 
+VERSION = "version="
+
+
+def _newest_version(path: str) -> str | None:
+    path = path.rstrip("/")
+    saved = [d for d in list_dirs(SparkSession.active(), path) if d.startswith(VERSION)]
+    return f"{path}/{max(saved)}" if saved else None
+
+
 def save_model(model: PipelineModel, path: str) -> None:
-    """Make ``model`` the one saved at ``path``.  It is first written beside
-    the path, so a half-written save is never loaded.  A model that was there
-    before is kept beside the path too, under the time it was replaced."""
-    spark, path, now = SparkSession.active(), path.rstrip("/"), time.time_ns()
-    model.write().save(f"{path}.saving-{now}")
-    if path_exists(spark, path):
-        move_path(spark, path, f"{path}.replaced-{now}")
-    move_path(spark, f"{path}.saving-{now}", path)
+    """Make ``model`` the one saved at ``path``.
+
+    Every save is a new version below the path, which appears in one step once
+    it is complete.  So a reader finds the old model or the new one at any
+    moment, and of two saves at once the later one counts.
+    """
+    spark, path, name = SparkSession.active(), path.rstrip("/"), f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    model.write().save(f"{path}/saving-{name}")
+    move_path(spark, f"{path}/saving-{name}", f"{path}/{VERSION}{name}")
 
 
 def load_model(path: str) -> PipelineModel:
-    """The model saved at ``path``; a path without one raises."""
-    return PipelineModel.load(path)
+    """The newest model saved at ``path``, or one that Spark itself saved
+    there; a path without either raises."""
+    return PipelineModel.load(_newest_version(path) or path)
+
+
+def only_unfinished_saves(spark: SparkSession, path: str) -> bool:
+    return all(name.startswith("saving-") for name in list_names(spark, path))
 
 
 def load_or_train(spark: SparkSession, path: str, train) -> tuple[PipelineModel, bool]:
-    """Load the model saved at ``path``; when the path is absent, call
-    ``train()`` and save its model there.  A path that exists but cannot be
-    read raises, so a damaged model is never silently replaced.
-    Returns the model and whether it was trained in this call."""
-    if path_exists(spark, path):
+    """Load the model saved at ``path``; when there is none, call ``train()``
+    and save its model there.  A path that holds anything else raises, so a
+    damaged model is never silently replaced.  What a save left behind that
+    broke off is no model.  Returns the model and whether it was trained in
+    this call."""
+    if path_exists(spark, path) and not only_unfinished_saves(spark, path):
         return load_model(path), False
     model = train()
     save_model(model, path)

@@ -9,12 +9,14 @@ guarantees without rewriting files that readers may be scanning:
 * last write wins per key;
 * idempotent writes: a write id that was committed before is skipped, so
   replaying a streaming micro-batch changes nothing, while a new run takes
-  ``next_write_id`` and adds or replaces rows by key;
+  an id of its own and adds or replaces rows by key;
+* two writers at once: no two of them can share an id, so both writes are
+  kept, and the greater id wins where they hold the same key;
 * whole writes: each attempt has a folder of its own, and readers see only
   the one that was completed, so a failed write neither shows nor doubles;
 * compaction writes the resolved table as a new base folder; later reads
-  take the newest base plus only the writes after it, and nothing is ever
-  rewritten in place or deleted.
+  take the newest base plus only the writes it does not hold, and nothing is
+  ever rewritten in place or deleted.
 
 Resolution is a ``groupBy(key)`` with ``max_by``, which combines map-side,
 so a hot key is reduced before the shuffle.
@@ -28,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodwire.config import list_dirs, path_exists
+from moodwire.config import list_dirs, make_dirs, path_exists
 from moodwire.operators.ordering import sequence_numbers
+from moodwire.records import Record
 
 WRITE_ID = "write_id"
 ATTEMPT = "attempt"
@@ -50,12 +53,16 @@ class KeyedStore:
     """A table keyed by ``key_cols`` whose latest row per key is its value."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 key_cols: list[str], order_cols: list[str] | None = None):
+                 key_cols: list[str], order_cols: list[str] | None = None, newest_write_wins: bool = True):
+        """``order_cols`` decide between rows of one write, and between all
+        rows of a key if ``newest_write_wins`` is off.  Then writes may come in
+        any order and lead to the same table."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key_cols = list(key_cols)
         self.order_cols = list(order_cols or [])
+        self.newest_write_wins = newest_write_wins
 
     @property
     def log_path(self) -> str:
@@ -88,25 +95,34 @@ class KeyedStore:
         ids = [d[len(prefix):] for d in list_dirs(self.spark, self.log_path) if d.startswith(prefix)]
         return [i for i in ids if (after is None or i > after) and (upto is None or i <= upto)]
 
-    def next_write_id(self) -> str:
-        """An id above those of all writes begun so far."""
-        return write_id_for(max(map(int, self._write_ids()), default=0) + 1)
+    def _claim_write_id(self) -> str:
+        """A new id above those of all writes begun so far.
+
+        Its folder is made at once.  A compaction that starts later sees it as
+        open; one that started before is seen here, and the next id is taken.
+        """
+        while True:
+            newest = max((int(i[:20]) for i in self._write_ids()), default=0)
+            write_id = f"{write_id_for(newest + 1)}-{uuid.uuid4().hex}"
+            make_dirs(self.spark, self._write_path(write_id))
+            if write_id > max(self._base_ids(), default=""):
+                return write_id
 
     def upsert(self, rows: DataFrame, write_id: str | None = None, consume_on_skip: bool = False) -> bool:
-        """Append ``rows`` as write ``write_id``, by default the next one,
-        unless that write already committed.  Returns whether rows were
-        written.  With ``consume_on_skip`` a skipped write still runs ``rows``
-        through the no-op sink, which a replayed stateful micro-batch needs to
-        commit its state.  A new write below the newest compacted base would
-        never be read, so it raises an error."""
+        """Append ``rows`` as write ``write_id``, by default a new one, unless
+        that write already committed.  Returns whether rows were written.
+        With ``consume_on_skip`` a skipped write still runs ``rows`` through
+        the no-op sink, which a replayed stateful micro-batch needs to commit
+        its state.  A named write that was not begun before the store
+        was compacted beyond it raises an error, since it would never be read."""
         self.create_if_absent()
-        write_id = write_id or self.next_write_id()
+        write_id = write_id or self._claim_write_id()
         if self.has_write(write_id):
             if consume_on_skip:
                 rows.write.format("noop").mode("overwrite").save()
             return False
         base_id = self._latest_base()
-        if base_id is not None and write_id <= base_id:
+        if base_id is not None and write_id <= base_id and write_id not in self._left_open(base_id):
             raise ValueError(f"write {write_id} comes after the store was compacted up to {base_id}")
         self._append(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]), write_id)
         return True
@@ -131,15 +147,21 @@ class KeyedStore:
         """The id of the newest committed write."""
         return next((i for i in reversed(self._write_ids()) if self.has_write(i)), None)
 
-    def _latest_base(self) -> str | None:
+    def _base_ids(self) -> list[str]:
         prefix = f"{WRITE_ID}="
-        bases = [d[len(prefix):] for d in list_dirs(self.spark, self.base_path)
-                 if d.startswith(prefix) and path_exists(self.spark, f"{self.base_path}/{d}/_SUCCESS")]
-        return max(bases) if bases else None
+        return [d[len(prefix):] for d in list_dirs(self.spark, self.base_path) if d.startswith(prefix)]
+
+    def _latest_base(self) -> str | None:
+        done = [i for i in self._base_ids() if path_exists(self.spark, f"{self.base_path}/{WRITE_ID}={i}/_SUCCESS")]
+        return max(done, default=None)
+
+    def _left_open(self, base_id: str) -> list[str]:
+        """Writes up to ``base_id`` that were not committed when it was made."""
+        return Record(self.spark, f"{self.path}/open/{base_id}").read([])
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
-        order = F.struct(F.col(WRITE_ID), *[F.col(c) for c in self.order_cols])
+        cols, order = [f.name for f in self.schema.fields], [F.col(c) for c in self.order_cols]
+        order = F.struct(F.col(WRITE_ID), *order) if self.newest_write_wins else F.struct(*order, F.col(WRITE_ID))
         latest = (rows.groupBy(*self.key_cols)
                   .agg(F.max_by(F.struct(*[F.col(c) for c in cols + [WRITE_ID]]), order).alias("_row")))
         return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols + [WRITE_ID]])
@@ -149,9 +171,13 @@ class KeyedStore:
             f"{self.base_path}/{WRITE_ID}={base_id}")
 
     def _writes_between(self, after: str | None, upto: str | None = None) -> DataFrame:
-        """Rows of the completed writes after ``after`` and up to ``upto``.
-        Only the folders of these writes are opened."""
-        paths = [path for i in self._write_ids(after, upto) if (path := self._committed(i))]
+        """Rows of the completed writes after ``after`` and up to ``upto``."""
+        return self.rows_of(self._write_ids(after, upto))
+
+    def rows_of(self, write_ids: list[str]) -> DataFrame:
+        """Rows of some writes, as far as they are completed.  Only the folders
+        of these writes are opened."""
+        paths = [path for i in write_ids if (path := self._committed(i))]
         if not paths:
             return self.spark.createDataFrame([], self._with_write_id())
         return self.spark.read.schema(self._with_write_id()).option("basePath", self.log_path).parquet(*paths) \
@@ -161,23 +187,25 @@ class KeyedStore:
         """The latest row of every key, with its write id, counting the
         writes up to ``upto`` (all writes when None).
 
-        The newest base already holds one row per key, and any later write
-        of a key wins over it because the write id leads the ordering.  So
-        only the writes after the base are resolved by a shuffle; base rows
-        are kept when their key has no later write, by an anti-join against
-        those writes' keys.  These are few when the base is recent, and then
-        AQE can broadcast them and need not shuffle the base.
+        The newest base already holds one row per key.  Only the writes it does
+        not hold are resolved by a shuffle; base rows are kept when no such
+        write has their key, by an anti-join against those writes' keys.  These
+        are few when the base is recent, and then AQE can broadcast them and
+        need not shuffle the base.  Where a base row may win against a write,
+        those of the same keys are resolved along with it.
         """
         base_id = self._latest_base()
         if base_id is not None and upto is not None and base_id > upto:
             base_id = None
-        later = self._resolve(self._writes_between(base_id, upto))
         if base_id is None:
-            return later
-        base = self._base(base_id)
-        keys = later.select(*[F.col(k).alias(f"_later_{k}") for k in self.key_cols])
-        same_key = [base[k].eqNullSafe(keys[f"_later_{k}"]) for k in self.key_cols]
-        return base.join(keys, same_key, "left_anti").unionByName(later)
+            return self._resolve(self._writes_between(None, upto))
+        late = [i for i in self._left_open(base_id) if self._committed(i)]
+        later, base = self.rows_of(late + self._write_ids(base_id, upto)), self._base(base_id)
+        keys = later.select(*[F.col(k).alias(f"_later_{k}") for k in self.key_cols]).distinct()
+        same_key = [F.col(k).eqNullSafe(F.col(f"_later_{k}")) for k in self.key_cols]
+        if late or not self.newest_write_wins:
+            later = later.unionByName(base.join(keys, same_key, "left_semi"))
+        return base.join(keys, same_key, "left_anti").unionByName(self._resolve(later))
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
@@ -193,6 +221,11 @@ class KeyedStore:
             return None
         target = f"{self.base_path}/{WRITE_ID}={upto}"
         if not path_exists(self.spark, f"{target}/_SUCCESS"):
+            base_id = self._latest_base()
+            before = self._left_open(base_id) if base_id else []
+            make_dirs(self.spark, target)  # from here on no new write takes an id up to this one
+            Record(self.spark, f"{self.path}/open/{upto}").write(
+                [i for i in before + self._write_ids(base_id, upto) if not self.has_write(i)])
             self._resolved(upto).write.mode("append").parquet(target)
         return upto
 

@@ -16,6 +16,7 @@ from moodwire.operators import topic
 from moodwire.operators.model import predict
 from moodwire.plans.common import sentiment_model, table
 from moodwire.plans.posts import topic_posts
+from moodwire.records import Record
 from moodwire.schemas import STORED_RESULT_SCHEMA
 
 SCORED_POST_SCHEMA = T.StructType([
@@ -122,37 +123,62 @@ def latest_per_second(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.latest_per_key(posts, ["tw_id"], ["created_at", "status_id"], ["status_id", "text"])
 
 
-HOURLY_SCHEMA = T.StructType(STORED_RESULT_SCHEMA.fields + [T.StructField("run", T.TimestampType())])
+HOURLY_SCHEMA = T.StructType(STORED_RESULT_SCHEMA.fields + [
+    T.StructField("run", T.TimestampType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("status_id", T.LongType()),
+])
+
 
+def hourly_store(spark: SparkSession, path: str) -> st.KeyedStore:
+    """Results keyed by creation second.  The latest hour wins, and within it
+    the latest post, in whatever order the hours are loaded."""
+    return st.KeyedStore(spark, f"{path}/results", HOURLY_SCHEMA, ["tw_id"], ["run", "created_at", "status_id"],
+                         newest_write_wins=False)
 
-def load_results_hour(store: st.KeyedStore, posts: DataFrame, model: PipelineModel, hour: int) -> bool:
-    """Write the topic posts received in one hour, counted from 1970, to a
-    result store keyed by creation second.  The latest post of a second wins.
-    The hour names the write, so loading it again changes nothing."""
-    start, end = F.timestamp_seconds(F.lit(hour * 3600)), F.timestamp_seconds(F.lit((hour + 1) * 3600))
-    received = topic.topic_filter(posts.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
-    winners = st.latest_per_key(received.withColumn("tw_id", topic.created_second()), ["tw_id"],
-                                ["created_at", "status_id"], ["text"])
-    rows = predict(model, winners.withColumnRenamed("text", "tw_text"), text_col="tw_text", out_col="tw_class")
-    return store.upsert(rows.withColumn("run", start), st.write_id_for(hour))
+
+def load_due_hours(spark: SparkSession, path: str, posts: DataFrame, model: PipelineModel) -> list[int]:
+    """Load the topic posts of each hour of arrival that has posts not loaded
+    yet, and return these hours, counted from 1970.
+
+    A record keeps how many posts of each hour were loaded and the newest
+    arrival among them.  An hour that was loaded before it was over, or that
+    got posts later, differs from its record and is loaded again as a whole;
+    the others are left alone.  The record is written last, so a run that fails
+    is repeated, which changes nothing that is right already.
+    """
+    hour, progress = F.floor(F.unix_seconds("received_at") / 3600), Record(spark, f"{path}/progress")
+    kept = topic.topic_filter(posts).withColumn("hour", hour)
+    # One row per hour, so the lists stay short.
+    state = {str(r.hour): [r.posts, r.newest] for r in kept.groupBy("hour").agg(
+        F.count("*").alias("posts"), F.max(F.unix_micros("received_at")).alias("newest")).collect()}
+    loaded = progress.read({})
+    due = sorted(int(h) for h, facts in state.items() if loaded.get(h) != facts)
+    if due:
+        winners = st.latest_per_key(kept.where(F.col("hour").isin(due)).withColumn("tw_id", topic.created_second()),
+                                    ["hour", "tw_id"], ["created_at", "status_id"], ["created_at", "status_id", "text"])
+        rows = predict(model, winners.withColumnRenamed("text", "tw_text"), text_col="tw_text", out_col="tw_class")
+        hourly_store(spark, path).upsert(rows.withColumn("run", F.timestamp_seconds(F.col("hour") * 3600)))
+        progress.write(loaded | {str(h): state[str(h)] for h in due})
+    return due
 
 
 def load_results_hourly(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load all topic posts into the result store, one run per hour of arrival,
-    and return the store with how many runs wrote each key and the last of them.
+    and return the store with how many hours wrote each key and the last of them.
 
-    The stored results are loaded first, when the store is created.  A run
-    writes a key once, so the store's log counts the runs.
+    The stored results are loaded first, when the store is created.  Hours
+    loaded before take no work, and posts that came in later are added.
     """
-    store = st.KeyedStore(spark, store_dir or work_dir(spark, "hourly-results"), HOURLY_SCHEMA, ["tw_id"])
-    store.upsert(stored_results(spark, base_dir).withColumn("run", F.lit(None)), st.write_id_for(1))
-    posts, model = table(spark, base_dir, "statuses"), sentiment_model(spark, base_dir)
-    hour = F.floor(F.unix_seconds("received_at") / 3600).alias("hour")
-    for row in topic.topic_filter(posts).select(hour).distinct().orderBy("hour").collect():
-        load_results_hour(store, posts, model, row.hour)
+    path = store_dir or work_dir(spark, "hourly-results")
+    store = hourly_store(spark, path)
+    if not store.has_write(st.write_id_for(1)):
+        nothing = [F.lit(None).alias(name) for name in ("run", "created_at", "status_id")]
+        store.upsert(stored_results(spark, base_dir).select("*", *nothing), st.write_id_for(1))
+    load_due_hours(spark, path, table(spark, base_dir, "statuses"), sentiment_model(spark, base_dir))
     return store.log().groupBy("tw_id").agg(
-        F.max_by(F.struct("tw_text", "tw_class"), st.WRITE_ID).alias("_last"),
-        F.count("run").alias("writes"), F.max("run").alias("last_run")) \
+        F.max_by(F.struct("tw_text", "tw_class"), F.struct("run", "created_at", "status_id", st.WRITE_ID)).alias("_last"),
+        F.count_distinct("run").alias("writes"), F.max("run").alias("last_run")) \
         .select("tw_id", "_last.tw_text", "_last.tw_class", "writes", "last_run")
 
 

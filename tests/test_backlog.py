@@ -66,3 +66,17 @@ def test_hourly_loads_equal_a_replay_row_by_row(spark, sf01, scratch_dir):
     assert max(v[2] for v in table.values()) > 1
     again = store.load_results_hourly(spark, sf01, scratch_dir)
     assert {r.tw_id: tuple(r)[1:] for r in again.collect()} == table
+
+
+def test_hours_loaded_too_early_are_completed(spark, sf01, scratch_dir):
+    """Half of each hour first, then everything: the table equals one load."""
+    from moodwire.plans.common import sentiment_model, table
+    model, statuses = sentiment_model(spark, sf01), table(spark, sf01, "statuses")
+    early = statuses.where(F.minute("received_at") < 30)
+    rows = lambda path: spark_rows(store.hourly_store(spark, path).read().drop("write_id"))
+    assert store.load_due_hours(spark, f"{scratch_dir}/two", early, model)
+    halfway = rows(f"{scratch_dir}/two")
+    due = store.load_due_hours(spark, f"{scratch_dir}/two", statuses, model)
+    assert due and store.load_due_hours(spark, f"{scratch_dir}/two", statuses, model) == []
+    assert set(store.load_due_hours(spark, f"{scratch_dir}/one", statuses, model)) >= set(due)
+    assert rows(f"{scratch_dir}/two") == rows(f"{scratch_dir}/one") != halfway

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from moodwire.operators.model import hashed_features, load_or_train, predict, predict_label
+from moodwire.operators.model import hashed_features, load_model, load_or_train, predict, predict_label
 from moodwire.plans import common, scoring, training
 
 
@@ -17,7 +17,7 @@ def test_train_model_fits_the_training_lines(spark, sf01, scratch_dir):
     binary = out[out.label.isin([0, 4])]
     names = binary.label.map({0: "Negative", 4: "Positive"})
     assert (binary.predicted == names).mean() >= 0.85
-    assert os.path.isdir(f"{scratch_dir}/model/stages")
+    assert len(load_model(f"{scratch_dir}/model").stages) == 4
     # One row per valid line.
     assert len(out) == training.ingest_training_csv(spark, sf01, f"{scratch_dir}/ingest").count()
 
@@ -128,19 +128,48 @@ def test_logreg_is_multinomial_over_labels_as_they_are(spark, sf01):
     assert weights.feature.dropna().between(0, 999).all()
 
 
-def test_saved_model_replaces_the_old_one(spark, scratch_dir):
-    from pyspark.ml import Pipeline, PipelineModel
+def test_saved_model_replaces_the_old_one(spark, scratch_dir, monkeypatch):
+    from pyspark.ml import Pipeline
     from pyspark.ml.feature import HashingTF
 
+    from moodwire.operators import model as models
     from moodwire.operators.model import load_model, save_model
     fitted = lambda n: Pipeline(stages=[HashingTF(inputCol="w", outputCol="f", numFeatures=n)]).fit(
         spark.createDataFrame([(["a"],)], "w array<string>"))
     path = f"{scratch_dir}/model"
     fitted(8).save(path)  # a plain saved pipeline
+    assert load_model(path).stages[0].getNumFeatures() == 8
     save_model(fitted(16), path)
-    assert PipelineModel.load(path).stages[0].getNumFeatures() == 16
+    assert load_model(path).stages[0].getNumFeatures() == 16
+    # Whatever a save does, the path holds a whole model before and after each step.
+    move, seen = models.move_path, []
+
+    def watched(*args):
+        seen.append(load_model(path).stages[0].getNumFeatures())
+        move(*args)
+        seen.append(load_model(path).stages[0].getNumFeatures())
+
+    monkeypatch.setattr(models, "move_path", watched)
     save_model(fitted(32), path)
-    assert load_model(path).stages[0].getNumFeatures() == 32
+    assert seen == [16, 32] and load_model(path).stages[0].getNumFeatures() == 32
+
+
+def test_broken_off_save_leaves_no_model(spark, scratch_dir, monkeypatch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import HashingTF
+
+    from moodwire.operators import model as models
+    fitted = Pipeline(stages=[HashingTF(inputCol="w", outputCol="f")]).fit(spark.createDataFrame([(["a"],)], "w array<string>"))
+
+    def fail(*args):
+        raise OSError("broken off")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(models, "move_path", fail)
+        with pytest.raises(OSError):
+            models.save_model(fitted, f"{scratch_dir}/model")
+    assert load_or_train(spark, f"{scratch_dir}/model", lambda: fitted)[1]
+    assert not load_or_train(spark, f"{scratch_dir}/model", lambda: pytest.fail("must not retrain"))[1]
 
 
 def test_retrained_model_is_served_only_if_as_good(spark, sf001, scratch_dir):

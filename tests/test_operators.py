@@ -239,6 +239,68 @@ def test_store_accepts_later_runs(spark, scratch_dir):
     assert st.upsert(rows(k4="next")) and read() == {1: "a", 2: "c", 3: "d", 4: "next", 9: "kept"}
 
 
+def test_two_writers_at_once_are_both_kept(spark, scratch_dir, monkeypatch):
+    st = KeyedStore(spark, scratch_dir, T.StructType().add("k", T.IntegerType()).add("v", T.StringType()), ["k"])
+    rows = lambda **kv: spark.createDataFrame([(int(k[1:]), v) for k, v in kv.items()], st.schema)
+    read = lambda: {r.k: r.v for r in st.read().collect()}
+    st.create_if_absent()
+    # The second writer begins while the first has its id but no rows yet, and
+    # the store is compacted in between.
+    append, nested = KeyedStore._append, []
+
+    def interrupted(store, some, write_id):
+        if not nested:
+            nested.append(write_id)
+            assert st.upsert(rows(k1="second", k3="c"))
+            st.compact()
+        append(store, some, write_id)
+
+    monkeypatch.setattr(KeyedStore, "_append", interrupted)
+    assert st.upsert(rows(k1="first", k2="b"))
+    assert len({i for i in st._write_ids()}) == 3
+    # The greater id wins where both hold a key.
+    assert read() == {1: "second", 2: "b", 3: "c"}
+    assert st.compact() and read() == {1: "second", 2: "b", 3: "c"}
+    assert st.upsert(rows(k1="third")) and read() == {1: "third", 2: "b", 3: "c"}
+
+
+def test_simultaneous_writers_never_share_an_id(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+    st = KeyedStore(spark, scratch_dir, T.StructType().add("k", T.IntegerType()), ["k"]).create_if_absent()
+    with ThreadPoolExecutor(4) as pool:
+        assert all(pool.map(lambda k: st.upsert(spark.createDataFrame([(k,)], st.schema)), range(8)))
+    assert sorted(r.k for r in st.read().collect()) == list(range(8))
+
+
+def test_writes_in_any_order_give_one_table_where_data_decides(spark, scratch_dir):
+    schema = T.StructType().add("k", T.IntegerType()).add("at", T.IntegerType())
+    tables = []
+    for order in ([3, 1, 2], [1, 2, 3]):
+        st = KeyedStore(spark, f"{scratch_dir}/{order[0]}", schema, ["k"], ["at"], newest_write_wins=False)
+        for at in order:
+            st.upsert(spark.createDataFrame([(k, at) for k in range(at, 5)], schema))
+            if at == 1:
+                st.compact()
+        tables.append(sorted(map(tuple, st.read().collect())))
+    assert tables[0] == tables[1] == [(1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_records_keep_the_last_complete_value(spark, scratch_dir):
+    from moodwire.records import Record
+    record = Record(spark, f"{scratch_dir}/state/progress")
+    assert record.read() is None and record.read({}) == {}
+    for n in range(5):
+        record.write({"n": n})
+        assert Record(spark, f"{scratch_dir}/state/progress").read() == {"n": n}
+    files = sorted(f for f in os.listdir(f"{scratch_dir}/state") if f.endswith(".json") and not f.startswith("."))
+    assert len(files) == 2
+    with open(f"{scratch_dir}/state/{files[1]}", "w") as fh:  # the newest write breaks off
+        fh.write("[6, {")
+    assert record.read() in ({"n": 3}, {"n": 4})
+    record.write({"n": 9})
+    assert record.read() == {"n": 9}
+
+
 def test_incremental_ingest_takes_each_file_once(spark, scratch_dir):
     from moodwire.plans.training import ingest_new_training_files
     # Made-up training lines for the test; two folders hold a file of the same name.

@@ -110,8 +110,13 @@ def test_drain_returns_only_new_rows(spark, scratch_dir):
     assert jobs.drain_feed(spark, feed_dir, consumer, 2).count() == 0
     append([3])
     assert [r.status_id for r in jobs.drain_feed(spark, feed_dir, consumer, 3).collect()] == [3]
+    # The same number asks again; only a later one acknowledges the rows.
+    append([4])
+    assert sorted(r.status_id for r in jobs.drain_feed(spark, feed_dir, consumer, 3).collect()) == [3, 4]
+    assert sorted(r.status_id for r in jobs.drain_feed(spark, feed_dir, consumer, 3).collect()) == [3, 4]
+    assert jobs.drain_feed(spark, feed_dir, consumer, 4).count() == 0
     # A second consumer has its own position and sees everything.
-    assert jobs.drain_feed(spark, feed_dir, f"{scratch_dir}/other", 1).count() == 3
+    assert jobs.drain_feed(spark, feed_dir, f"{scratch_dir}/other", 1).count() == 4
 
 
 @pytest.mark.parametrize("written", [False, True])
