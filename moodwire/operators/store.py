@@ -248,12 +248,50 @@ def first_n(results: DataFrame, n: int, key: str = "tw_id") -> DataFrame:
     return results.orderBy(key).limit(n)
 
 
-def page(results: DataFrame, page_no: int, size: int, key: str = "tw_id") -> DataFrame:
+# A page sorts the rows of its key range, about this many at most.
+RANGE_ROWS = 100_000
+KEY_RANGES = 10_000
+
+
+def _range_of(results: DataFrame, key: str, low: int, high: int, position: int, earlier: int, rows: int,
+              range_rows: int) -> tuple[int, int, int]:
+    """A range of keys that holds ``position`` and at most ``range_rows`` rows,
+    with the number of rows before it.  ``low`` to ``high`` holds ``rows`` rows."""
+    while rows > range_rows and low < high:
+        width = (high - low) // KEY_RANGES + 1
+        for part in results.where(F.col(key).between(low, high)) \
+                .groupBy(F.expr(f"(`{key}` - {low}) div {width}").alias("range")).count().orderBy("range").collect():
+            rows = part["count"]
+            if earlier + rows >= position:
+                low, high = low + part["range"] * width, min(high, low + (part["range"] + 1) * width - 1)
+                break
+            earlier += rows
+    return low, high, earlier
+
+
+def page(results: DataFrame, page_no: int, size: int, key: str = "tw_id", range_rows: int = RANGE_ROWS) -> DataFrame:
     """Rows at positions (page-1)*size+1 .. page*size in key order, with
-    their 1-based ``position``.  The key must be unique."""
+    their 1-based ``position``.  The key must be a unique whole number; rows
+    without one come first.
+
+    Rows are counted by ranges of keys, and the ranges that hold the ends of
+    the page are divided until they have at most ``range_rows`` rows.  So
+    whichever page is asked for, only its own part of the store is read in full
+    and sorted.
+    """
     if page_no < 1 or size < 0:
         raise ValueError("page starts at 1 and size must not be negative")
+    first, last = (page_no - 1) * size + 1, page_no * size
     cols = [c for c in results.columns if c != key]
-    numbered = sequence_numbers(results, [key], carry_cols=cols, out_col="position")
-    return numbered.where((F.col("position") > (page_no - 1) * size) & (F.col("position") <= page_no * size)) \
-                   .select("position", key, *cols)
+    low, high, rows, total = results.agg(F.min(key), F.max(key), F.count(key), F.count("*")).first()
+    without, last = total - rows, min(last, total)
+    within, earlier = F.lit(False), 0
+    if first <= last and last > without:
+        bounds = lambda position: _range_of(results, key, low, high, position, without, rows, range_rows)
+        start, _, earlier = bounds(max(first, without + 1))
+        within = F.col(key).between(start, bounds(last)[1])
+    if first <= min(last, without):
+        within, earlier = within | F.col(key).isNull(), 0
+    numbered = sequence_numbers(results.where(within), [key], carry_cols=cols, out_col="position") \
+        .withColumn("position", F.col("position") + earlier)
+    return numbered.where(F.col("position").between(first, last)).select("position", key, *cols)

@@ -34,8 +34,7 @@ def window_sentiment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct topic posts per window and predicted sentiment."""
     scored = predict(sentiment_model(spark, base_dir),
                      topic_posts(spark, base_dir).select("status_id", "created_at", "text"))
-    return (win.with_windows(scored).groupBy("window_start", "sentiment")
-            .agg(F.countDistinct("status_id").alias("posts")))
+    return win.window_counts(scored, by=["sentiment"]).select("window_start", "sentiment", "posts")
 
 
 def window_distinct_authors_approx(spark: SparkSession, base_dir: str) -> DataFrame:

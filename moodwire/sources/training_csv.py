@@ -129,21 +129,21 @@ def read_csv_lines(spark, path: str) -> DataFrame:
     stays the same when other files arrive.
 
     Files are split and read in parallel as plain text.  A line's number is
-    its split's offset within the file plus its position within the split;
-    the offsets come from a table with one row per split, so no file is
-    ever gathered into one task.  A carriage return before each line break
-    stays on the line, as the parser expects.
+    its split's offset within the file plus its position within the split.
+    A first pass counts the lines of each split, and a second one reads the
+    text, so no text is stored and no file is gathered into one task.  Both
+    passes share one listing of the files and divide them alike.  A carriage
+    return before each line break stays on the line, as the parser expects.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_row"),
         F.col("value").alias("line"))
-    raw = raw.checkpoint(eager=True)
-    splits = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    counted = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("_path", "_block", "_first",
-                           F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
+    splits = counted.select("_path", "_block", "_first",
+                            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
     line_no = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("long")
     return raw.join(splits, ["_path", "_block"]).select(
         F.xxhash64("_path", line_no).alias("line_id"),

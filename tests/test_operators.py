@@ -219,6 +219,23 @@ def test_pages_number_all_rows_in_key_order(spark):
     for number in (1, 4, 8, 9):
         got = [tuple(r) for r in page(df, number, 40).orderBy("position").collect()]
         assert got == rows[(number - 1) * 40:number * 40]
+        # The same where ranges of keys must be divided, more than once at the dense end.
+        uneven = df.unionByName(df.select((F.col("tw_id") * 10 ** 12).alias("tw_id"), "tw_text").where("tw_id > 0"))
+        expected = rows + [(len(rows) + n, k * 10 ** 12, f"t{k}") for n, k in enumerate(sorted(k for k in keys if k), 1)]
+        got = [tuple(r) for r in page(uneven, number, 40, range_rows=50).orderBy("position").collect()]
+        assert got == expected[(number - 1) * 40:number * 40]
+
+
+def test_windows_count_a_status_once_whatever_its_panes(spark):
+    rows = [(1, 0), (1, 0), (1, 20), (1, 100), (2, 44), (2, 61), (3, 7), (4, 59), (4, 60)]
+    df = spark.createDataFrame(rows, "status_id long, at int").select("status_id", F.timestamp_seconds("at").alias("created_at"))
+    expected = {}
+    for start in range(-45, 120, 15):
+        held = [s for s, at in rows if start <= at < start + 60]
+        if held:
+            expected[start] = (len(held), len(set(held)))
+    got = win.window_counts(df).select(F.unix_seconds("window_start"), "rows", "posts").collect()
+    assert {r[0]: (r.rows, r.posts) for r in got} == expected
 
 
 def test_store_accepts_later_runs(spark, scratch_dir):
