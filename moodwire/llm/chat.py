@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.tokens import encoding, tokenizer_dir
+from moodwire.llm.tokens import encoding, token_ids, tokenizer_dir
 
 HEADER, BODY, END = "<|start_header_id|>", "<|end_header_id|>", "<|eot_id|>"
 # Strings that chat models of several families read as commands.
@@ -37,8 +37,8 @@ def unescape(text: str) -> str:
 class Sequence:
     """One token stream: the turns of a prefix tree in depth-first order."""
 
-    def __init__(self, codec, first_control: int):
-        self.codec, self.control = codec, first_control
+    def __init__(self, folder: str, first_control: int):
+        self.folder, self.control = folder, first_control
         self.ids, self.positions, self.loss, self.turns, self.conversations = [], [], [], [], []
         self.path: list[tuple] = []  # (role, text), turn number and next position of the latest conversation
 
@@ -48,8 +48,8 @@ class Sequence:
             same += 1
         del self.path[same:]
         for role, text in turns[same:]:
-            head = [self.control, *self.codec.encode_ordinary(escape(role)), self.control + 1]
-            body = self.codec.encode_ordinary(escape(text))
+            head = [self.control, *token_ids(self.folder, escape(role)), self.control + 1]
+            body = token_ids(self.folder, escape(text))
             parent, at = (self.path[-1][1], self.path[-1][2]) if self.path else (-1, 0)
             start, size = len(self.ids), len(head) + len(body) + 1
             self.ids += [*head, *body, self.control + 2]
@@ -102,8 +102,7 @@ def format_conversations(rows: DataFrame, max_tokens: int = 16_384, max_conversa
         .withColumn("path", F.transform("said", lambda t: F.xxhash64(t.role, t.text)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = encoding(folder)
-        number, new = TaskContext.get().partitionId() << 33, lambda: Sequence(codec, codec.n_vocab)
+        number, new = TaskContext.get().partitionId() << 33, lambda: Sequence(folder, encoding(folder).n_vocab)
         open_sequence = new()
         for batch in batches:
             for conv_id, said in zip(batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None), batch["said"]):

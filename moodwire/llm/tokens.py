@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+WHOLE_FILE = "byte_bpe_50k.json"  # the same vocabulary for the slower library
 END_OF_TEXT = "<|endoftext|>"
 # How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 400_000
+# The fast library gives up on white space of about a million characters.
+GAP = 10_000
+LONG_GAP = re.compile(rf"\s{{{GAP}}}")
 
 
 def tokenizer_dir(path: str | None) -> str:
@@ -29,12 +35,24 @@ def encoding(folder: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=4)
+def patient_tokenizer(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, WHOLE_FILE))
+
+
+def token_ids(folder: str, text: str, special: bool = False) -> list[int]:
+    """The ids of any text.  With ``special`` the end-of-text mark is one id."""
+    if len(text) >= GAP and LONG_GAP.search(text) and (special or END_OF_TEXT not in text):
+        return patient_tokenizer(folder).encode(text, add_special_tokens=False).ids
+    return encoding(folder).encode(text, allowed_special="all") if special else encoding(folder).encode_ordinary(text)
+
+
 class WordTokens(dict):
     """Little-endian 32-bit ids of words that follow a space, kept as bytes."""
 
     def __init__(self, folder: str):
         super().__init__()
-        self.encoding = encoding(folder)
+        self.folder = folder
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -43,7 +61,7 @@ class WordTokens(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        return np.array(token_ids(self.folder, text, special=True), dtype="<u4").tobytes()
 
     def text_ids(self, text: str) -> bytes:
         """The ids of a whole text.

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from moodwire.llm.chat import conversation_digests, format_conversations
@@ -171,3 +172,20 @@ def test_pipeline_stages(spark, scratch_dir):
     pieces = corpus_pipeline.run(spark, scratch_dir)
     ids = {r.doc_id for r in pieces.select("doc_id").distinct().collect()}
     assert len(ids) > 300 and len(ids & set(range(0, 600, 6))) <= 5
+
+
+def test_very_long_white_space_is_tokenized_like_the_rest(spark):
+    """Ids equal those of the tokenizer library, which reads the same vocabulary."""
+    gap = "a" + " " * 1_500_000 + "b\n" + "\n" * 1_200_000 + " c"
+    texts = [gap, "one  two\tthree <|endoftext|> four", "Élan 日本 " * 50, "", "\r\n  x"]
+    whole = Tokenizer.from_file(f"{tokenizer_dir(None)}/byte_bpe_50k.json")
+    found = defaultdict(list)
+    for row in pack_documents(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect():
+        found[row.doc_id].append((row.start, np.frombuffer(row.ids, dtype="<u4")))
+    for i, text in enumerate(texts):
+        ids = np.concatenate([ids for _, ids in sorted(found[i], key=lambda piece: piece[0])])
+        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+    talks = spark.createDataFrame([(1, 0, "user", gap), (1, 1, "assistant", gap[::-1])],
+                                  "conv_id long, turn long, role string, text string")
+    digest, = conversation_digests(format_conversations(talks)).collect()
+    assert digest.loss_chars == len(gap) and digest.loss_sha256 == hashlib.sha256(gap[::-1].encode()).hexdigest()
