@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Class names of the numeric labels of the training data:
 # 0 is Negative, 2 is Neutral, 4 is Positive.
-CLASS_NAMES = {0: "Negative", 2: "Neutral", 4: "Positive"}
+NEGATIVE, NEUTRAL, POSITIVE = 0, 2, 4
+CLASS_NAMES = {NEGATIVE: "Negative", NEUTRAL: "Neutral", POSITIVE: "Positive"}
 
 # Display tag of a class: Positive is shown as "primary", every other value
 # (Neutral, Negative, null) as "danger".

@@ -11,12 +11,15 @@ from pyspark.sql import types as T
 from moodwire.config import work_dir
 from moodwire.functions.text import clean_text
 from moodwire.operators import feed as fd
+from moodwire.operators import topic
+from moodwire.operators.archive import ArchivedFeed
 from moodwire.operators.model import predict
 from moodwire.operators.ordering import sequence_numbers
 from moodwire.operators.store import KeyedStore, write_id_for
 from moodwire.plans.common import sentiment_model, table
 from moodwire.plans.posts import topic_posts
 from moodwire.plans.store import json_records, write_json_lines
+from moodwire.streaming import sinks
 
 FEED_ORDER = ["created_at", "status_id", "received_at"]
 
@@ -79,3 +82,23 @@ def drain_shared_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 def consumer_delivery_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per consumer: polls made, rows delivered, empty polls, largest batch."""
     return fd.delivery_stats(feed_rows(spark, base_dir), table(spark, base_dir, "feed_polls"))
+
+
+def archive_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Move the scored results that every consumer has received into an hourly
+    archive, and count per hour of arrival what is archived and what is live.
+
+    A consumer has received what arrived up to its last poll, so the consumer
+    that is furthest behind decides.  What stays is all that any of them can
+    still be sent.  Without new polls nothing moves.
+    """
+    feed = ArchivedFeed(spark, root or work_dir(spark, "archived-feed"), sinks.FEED_SCHEMA)
+    feed.create_if_absent(predict(sentiment_model(spark, base_dir), topic_posts(spark, base_dir).select(
+        "status_id", "created_at", "received_at", topic.created_second().alias("created_sec"), "text")))
+    last_polls = table(spark, base_dir, "feed_polls").groupBy("consumer").agg(F.max("polled_at").alias("at"))
+    behind = last_polls.agg(F.min(F.unix_micros("at"))).first()[0]
+    if behind is not None:
+        feed.archive(F.unix_micros("received_at") <= behind)
+    places = feed.archived().select("hour", F.lit(1).alias("archived"), F.lit(0).alias("live")).unionByName(
+        feed.live().select(F.date_trunc("hour", "received_at").alias("hour"), F.lit(0).alias("archived"), F.lit(1).alias("live")))
+    return places.groupBy("hour").agg(F.sum("archived").alias("archived"), F.sum("live").alias("live"))

@@ -3,9 +3,10 @@ scoring of topic posts and per-post summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.config import work_dir
 from moodwire.functions.times import lag_micros, minute_of
 from moodwire.operators import tokens as tok
 from moodwire.operators import topic
@@ -279,3 +280,50 @@ def repost_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
     origins = posts.select(F.col("status_id").alias("origin"), "user_id")
     return spread.join(origins, "origin").select(
         F.col("origin").alias("origin_id"), "user_id", "reposts", "depth", "authors", "last_created")
+
+
+def sentiment_counts() -> list[Column]:
+    """Posts, and how many of them are predicted positive, neutral or negative
+    or have no sentiment."""
+    named = {"positive": "Positive", "neutral": "Neutral", "negative": "Negative"}
+    return [F.count("*").alias("posts"), *[F.count_if(F.col("sentiment") == name).alias(c) for c, name in named.items()],
+            F.count_if(~F.coalesce(F.col("sentiment").isin(*named.values()), F.lit(False))).alias("unscored")]
+
+
+def compare_topics(spark: SparkSession, base_dir: str, lang: str = topic.DEFAULT_LANG) -> DataFrame:
+    """How the posts of one language on each hashtag feel.
+
+    A post is on a topic that it carries as a hashtag or as a word between
+    spaces, ignoring case, and counts once in each of its topics.  All words are
+    counted, which combines before the shuffle, and those that are no hashtag
+    are left out afterwards.  So no post is joined with its topics.
+    """
+    posts = topic.language_filter(dedup_redeliveries(spark, base_dir), lang)
+    lowered = lambda items: F.transform(F.coalesce(items, F.array().cast("array<string>")), F.lower)
+    scored = predict(sentiment_model(spark, base_dir), posts.select("text", lowered(F.col("hashtags")).alias("tags")))
+    words = F.array_distinct(F.concat("tags", lowered(F.split("text", " "))))
+    counts = scored.select("sentiment", F.explode(words).alias("topic")).groupBy("topic").agg(*sentiment_counts())
+    topics = posts.select(F.explode(lowered(F.col("hashtags"))).alias("topic")).where("topic <> ''").distinct()
+    return counts.join(topics, "topic", "left_semi")
+
+
+def mood_alerts(spark: SparkSession, base_dir: str, factor: float = 2, alerts_dir: str | None = None) -> DataFrame:
+    """Topic posts per creation minute, and whether more than ``factor`` times
+    as many of them are negative as in a usual minute of the hour before.
+    Minutes with an alert are also written to a table at ``alerts_dir``.
+
+    In the first hour there is nothing to compare with, so ``usual`` is null.
+    """
+    posts = topic.topic_filter(dedup_redeliveries(spark, base_dir)).select("created_at", "text")
+    scored = predict(sentiment_model(spark, base_dir), posts)
+    minutes = scored.groupBy(F.floor(F.unix_seconds("created_at") / 60).alias("n")).agg(
+        F.count("*").alias("posts"), F.count_if(F.col("sentiment") == "Negative").alias("negative"))
+    # These windows run over one row per minute, never over posts.
+    by_minute = Window.orderBy("n")
+    before = F.coalesce(F.sum("negative").over(by_minute.rangeBetween(-60, -1)), F.lit(0)) / 60
+    first = F.min("n").over(by_minute.rangeBetween(Window.unboundedPreceding, 0))
+    out = store_step(minutes.withColumn("usual", F.when(F.col("n") - first >= 60, before)).select(
+        F.timestamp_seconds(F.col("n") * 60).alias("minute"), "posts", "negative", "usual",
+        F.coalesce(F.col("negative") > factor * F.col("usual"), F.lit(False)).alias("alert")), "mood-by-minute")
+    out.where("alert").write.parquet(alerts_dir or f"{work_dir(spark, 'mood-alerts')}/alerts")
+    return out

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.config import work_dir
+from moodwire.functions.labels import NEGATIVE, POSITIVE
 from moodwire.functions.text import tokens
 from moodwire.operators import tokens as tok
 from moodwire.operators.joins import join_spread
@@ -68,6 +69,21 @@ def hashing_tf(spark: SparkSession, base_dir: str) -> DataFrame:
     return tok.term_counts(score_requests(spark, base_dir), ["request_id"], common.stop_words(spark, base_dir))
 
 
+def explain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each word of a request speaks for Positive (above 0) or
+    Negative (below 0): what its occurrences add to the log of the ratio of the
+    two probabilities.  The classifier is linear, so the effects of a request
+    sum to that log, less a constant that all requests share.  Words in one
+    hash bucket have one weight."""
+    lr = common.sentiment_model(spark, base_dir).stages[-1]
+    # One number per bucket, so the list is as short as the feature vector.
+    weights = lr.coefficientMatrix.toArray()
+    leaning = (weights[POSITIVE] - weights[NEGATIVE]).tolist()
+    words = remove_stopwords(spark, base_dir).groupBy("request_id", "token").agg(F.count("*").alias("occurrences"))
+    return tok.token_buckets(words).select(
+        "request_id", "token", "occurrences", (F.col("occurrences") * F.get(F.lit(leaning), "bucket")).alias("effect"))
+
+
 def request_text_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests whose texts are equal for scoring (same token list after
     stop-word removal) form one group, named by its least request_id."""
