@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -56,7 +57,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parent, self.parts, self.truth, self.pieces = ["html"], [-1], [()], [None], []
         self.inner = [[0, 0, 0]]  # characters, those in links, tags
-        self.open, self.unseen, self.links = [("html", 0)], 0, 0
+        # The open elements, and for each tag the places of its own among them.
+        self.open, self.places, self.unseen, self.links = [("html", 0)], defaultdict(list), 0, 0
         self.feed(html)
         self.close()
 
@@ -66,10 +68,10 @@ class Page(HTMLParser):
         if tag in UNSEEN:
             if tag == "head" and self.unseen:
                 return
-            self.open.append((tag, self.open[-1][1]))
+            self.begin(tag, self.open[-1][1])
             self.unseen += 1
             return
-        if tag == "body" and self.unseen and any(t == "head" for t, _ in self.open):
+        if tag == "body" and self.unseen and self.places["head"]:
             self.handle_endtag("head")
         block = self.open[-1][1]
         if tag in BLOCKS and tag != "html":
@@ -87,21 +89,25 @@ class Page(HTMLParser):
             self.pieces.append((block, " "))
         self.inner[block][2] += 1
         if tag not in VOID:
-            self.open.append((tag, block))
+            self.begin(tag, block)
             self.links += tag == "a"
 
+    def begin(self, tag: str, block: int) -> None:
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, block))
+
     def end_open(self, kinds: set, boundary: set) -> None:
-        for tag, _ in reversed(self.open):
-            if tag in kinds:
-                return self.handle_endtag(tag)
-            if tag in boundary:
-                return
+        last = lambda tags: max((self.places[t][-1], t) if self.places[t] else (0, "") for t in tags)
+        place, tag = last(kinds)
+        if place > last(boundary)[0]:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(t == tag for t, _ in reversed(self.open[1:])):
+        if self.places[tag]:
             done = ""
             while done != tag:
                 done, _ = self.open.pop()
+                self.places[done].pop()
                 self.unseen -= done in UNSEEN
                 self.links -= done == "a"
 
@@ -211,7 +217,8 @@ class Composer:
         if kind in self.tags and self.odds(0.45):
             tag = "header" if kind == "frame" and self.odds(0.4) else self.tags[kind]
             tag = "main" if kind == "main" and self.odds(0.3) else tag
-        if tag in ("div", "section") and self.odds(0.9) or self.odds(0.3):
+        # Many sites give the parts around an article telling names, but not the article.
+        if tag in ("div", "section") and self.odds(0.4 if kind == "main" else 0.9) or self.odds(0.1 if kind == "main" else 0.3):
             name = self.pick(["", "", "site-", "page-", "js_"]) + self.pick(PARTS[kind].split()) + self.pick(["", "", "-box", "-1"])
             name = f' {self.pick(["class", "class", "id"])}="{name}"'
         return f'<{tag}{name} data-part="{"yes" if kind == "main" else "no"}">{inner}</{tag}>'

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire.llm.html_text import Composer, Page, extract_main_text, fitted_trees, known_blocks
+from moodwire.sources.tables import read_table
 
 ONE = "The council met on Tuesday, after weeks of delay, to decide on the bridge."
 TWO = "Nobody spoke against it &amp; the vote took two&nbsp;minutes; work starts in May."
@@ -59,3 +63,23 @@ def test_odd_pages(spark):
     assert [texts[i] for i in (0, 1, 2, 6)] == ["", "", "", ""]
     assert texts[7] == texts[8] == TEXT
     assert extract_main_text(docs.limit(0)).collect() == []
+
+
+def test_parsing_time_grows_with_the_page_alone():
+    """Made-up pages with very many unclosed tags and stray end tags."""
+    def seconds(n):
+        start = time.perf_counter()
+        Page("<span>" * n + "</b>" * n + "<p>x" * n)
+        return time.perf_counter() - start
+    assert seconds(40_000) < 20 * max(seconds(4_000), 0.01)
+
+
+def test_articles_without_a_telling_tag_or_name(spark, sf01):
+    """Most texts stay the same when the article's tag says nothing."""
+    pages = read_table(spark, sf01, "pages")
+    plain = pages.withColumn("html", F.regexp_replace(F.regexp_replace("html", "<article[^>]*>", "<div>"), "</article>", "</div>"))
+    both = pages.unionByName(plain.withColumn("page_id", -1 - F.col("page_id")))
+    texts = {row.page_id: row.text for row in extract_main_text(both).collect()}
+    marked = {i: text for i, text in texts.items() if i >= 0}
+    same = sum(texts[-1 - i] == text for i, text in marked.items())
+    assert same >= 0.85 * len(marked) and sum(not texts[-1 - i] for i in marked) <= 0.02 * len(marked)
