@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.tokens import WordTokens, tokenizer_dir
+from moodwire.llm.tokens import tokenizer_dir, word_tokens
 
 CHUNK_TOKENS = 4_000_000
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -68,7 +68,7 @@ def pack(window: int, end_id: int, folder: str):
         return out, first + 1 + max(number for number, _ in placed)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(folder)
+        words = word_tokens(folder)
         sequence, pieces, held = TaskContext.get().partitionId() << 33, [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None),

@@ -74,3 +74,9 @@ class WordTokens(dict):
         if any(not w or w[0].isspace() for w in words) or END_OF_TEXT in text:
             return self.ids(text)
         return self.ids(first) + b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_tokens(folder: str) -> WordTokens:
+    """The cache of this process, which later tasks go on using."""
+    return WordTokens(folder)
