@@ -213,3 +213,17 @@ def test_json_landing_files_stream_like_parquet(spark, sf01, scratch_dir):
     jobs.start_copy(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
     got = spark.read.schema(STATUS_SCHEMA).parquet(f"{scratch_dir}/out")
     assert spark_rows(got) == spark_rows(statuses)
+
+
+def test_erasing_an_author_delivers_nothing_again(spark, sf01, scratch_dir):
+    feed_dir, early, late = f"{scratch_dir}/feed", f"{scratch_dir}/early", f"{scratch_dir}/late"
+    held = streams.classify_stream(spark, sf01, root=scratch_dir).count()
+    assert jobs.drain_feed(spark, feed_dir, early, 1).count() == held
+    left = spark_rows(streams.erase_author(spark, sf01, root=scratch_dir), ["status_id", "feed_rows"])
+    rows = sum(n for _, n in left)
+    assert 0 < rows < held
+    assert jobs.drain_feed(spark, feed_dir, early, 2).count() == 0
+    assert jobs.drain_feed(spark, feed_dir, late, 1).count() == rows
+    for author in (streams.BUSY_AUTHOR, -1):
+        again = streams.erase_author(spark, sf01, author, root=scratch_dir)
+        assert spark_rows(again, ["status_id", "feed_rows"]) == left
