@@ -14,11 +14,13 @@ from moodwire.operators import feed as fd
 from moodwire.operators import topic
 from moodwire.operators.archive import ArchivedFeed
 from moodwire.operators.model import predict
+from moodwire.operators.numbering import NumberedRows
 from moodwire.operators.ordering import sequence_numbers
 from moodwire.operators.store import KeyedStore, write_id_for
 from moodwire.plans.common import sentiment_model, table
 from moodwire.plans.posts import topic_posts
 from moodwire.plans.store import json_records, write_json_lines
+from moodwire.schemas import STATUS_SCHEMA
 from moodwire.streaming import sinks
 
 FEED_ORDER = ["created_at", "status_id", "received_at"]
@@ -35,10 +37,12 @@ def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_posts(spark, base_dir).select("status_id", "received_at")
 
 
-def sequence_number(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Topic rows numbered 1..N by (created_at, status_id, received_at)."""
-    rows = topic_posts(spark, base_dir).select(*FEED_ORDER)
-    return sequence_numbers(rows, FEED_ORDER).select("id", "status_id", "received_at")
+def sequence_number(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Topic rows numbered 1..N by (created_at, status_id, received_at).  A
+    later run with the same ``root`` sorts only the minutes that got new posts."""
+    numbered = NumberedRows(spark, root or work_dir(spark, "sequence-numbers"), STATUS_SCHEMA, FEED_ORDER)
+    numbered.update(topic_posts(spark, base_dir).select(*FEED_ORDER))
+    return numbered.read().select("id", "status_id", "received_at")
 
 
 def export_feed_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
