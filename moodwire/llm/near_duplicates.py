@@ -18,6 +18,7 @@ BANDS, ROWS = 32, 5
 # all but one in 300,000, and its signatures agree below this share as rarely.
 SIGNATURE_SLACK = 0.16
 CACHED_WORDS = 150_000
+ROW_KEY = "_document_key"
 # First every document gets its keys; only those that share one get the rest.
 KEYS = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 DETAILS = "doc_id long, n_shingles long, signature array<int>, shingles binary"
@@ -225,8 +226,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with
-    the smallest doc_id.  Rows that share an id are one document and stay or go
-    together; rows with a null id stay."""
-    groups = near_duplicate_groups(docs, shingle_words, percent)
-    ids = materialize(groups.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept")), "kept-documents")
-    return docs.join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    the smallest doc_id.
+
+    Rows that share an id are one document and stay or go together.  Rows with
+    a null id are one document where their texts are equal.  Of these one row
+    at most stays, and none beside a near copy that has an id.
+    """
+    # Ids for rows without one: by text, and above all that tables use.
+    unnamed = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    keyed = docs.withColumn(ROW_KEY, F.coalesce("doc_id", unnamed))
+    groups = near_duplicate_groups(keyed, shingle_words, percent, ROW_KEY)
+    ids = materialize(groups.groupBy("doc_id").agg(F.max("kept").alias("kept")), "kept-documents")
+    dropped = ids.where("not kept").select(F.col("doc_id").alias(ROW_KEY))
+    kept = keyed.join(dropped, ROW_KEY, "left_anti")
+    return kept.where("doc_id is not null").unionByName(kept.where("doc_id is null").dropDuplicates([ROW_KEY])) \
+               .select(docs.columns)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +115,24 @@ def labelled_words(docs: DataFrame, labels: DataFrame, sample_rows: int) -> pd.D
         .toPandas().sort_values(["doc_id", "codes"], ignore_index=True)
 
 
+def scorer(docs: DataFrame, labels: DataFrame, sample_rows: int):
+    """A function that gives texts their probability for each category and
+    whether they are toxic, fitted on labelled documents."""
+    sample = labelled_words(docs, labels, sample_rows)
+    known = [np.frombuffer(c, dtype=np.uint64) for c in sample["codes"]]
+    truth = sample[list(CATEGORIES)].to_numpy(dtype=np.float64)
+    chain, cut = fit_chain(known, truth) if truth.any() else ([], 1.0)
+
+    def score(texts: Iterable[str | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+        codes = [word_codes(t, hashes) for t in texts]
+        earlier = np.zeros((len(codes), 0))
+        for model in chain:
+            earlier = np.column_stack([earlier, np.clip(model.scores(codes, earlier), -8, 8)])
+        p = odds(earlier) if chain else np.zeros((len(codes), len(CATEGORIES)))
+        return p, p[:, -1] >= cut
+    return score
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> DataFrame:
     """doc_id, a probability for each of ``CATEGORIES`` and is_toxic, for every
     row of ``docs``.
@@ -124,29 +143,27 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000
     Without any labels nothing is toxic.  Rows with null ids or repeated ids
     are scored like others, and other columns are ignored.
     """
-    sample = labelled_words(docs, labels, sample_rows)
-    known = [np.frombuffer(c, dtype=np.uint64) for c in sample["codes"]]
-    truth = sample[list(CATEGORIES)].to_numpy(dtype=np.float64)
-    chain, cut = fit_chain(known, truth) if truth.any() else ([], 1.0)
+    score = scorer(docs, labels, sample_rows)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            codes = [word_codes(t, hashes) for t in batch["text"]]
-            earlier = np.zeros((len(batch), 0))
-            for model in chain:
-                earlier = np.column_stack([earlier, np.clip(model.scores(codes, earlier), -8, 8)])
-            p = odds(earlier) if chain else np.zeros((len(batch), len(CATEGORIES)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), **dict(zip(CATEGORIES, p.T)),
-                                "is_toxic": p[:, -1] >= cut})
+            p, toxic = score(batch["text"], hashes)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), **dict(zip(CATEGORIES, p.T)), "is_toxic": toxic})
 
     return docs.select("doc_id", "text").mapInPandas(
-        score, "doc_id long, " + ", ".join(f"{c} double" for c in CATEGORIES) + ", is_toxic boolean")
+        run, "doc_id long, " + ", ".join(f"{c} double" for c in CATEGORIES) + ", is_toxic boolean")
+
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, sample_rows: int = 6_000) -> DataFrame:
+    """``docs`` without the rows whose text :func:`toxicity_scores` calls toxic.
+    Each row is judged by its own text, whatever its id."""
+    score = scorer(docs, labels, sample_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            _, toxic = score(batch.column("text").to_pylist(), hashes)
+            yield batch.filter(pa.array(~toxic))
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that :func:`toxicity_scores` calls toxic.
-    Rows that share an id go together if any of them is toxic; rows with a
-    null id stay."""
-    toxic = toxicity_scores(docs, labels).where("is_toxic").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.mapInArrow(keep, docs.schema)

@@ -19,7 +19,7 @@ from moodwire.llm.mixing import copies_to_take, document_sizes, mix_documents
 from moodwire.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from moodwire.llm.packing import best_fit, pack_documents
 from moodwire.llm.tokens import encoding, tokenizer_dir
-from moodwire.llm.toxicity import toxicity_scores
+from moodwire.llm.toxicity import drop_toxic, toxicity_scores
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -189,3 +189,30 @@ def test_very_long_white_space_is_tokenized_like_the_rest(spark):
                                   "conv_id long, turn long, role string, text string")
     digest, = conversation_digests(format_conversations(talks)).collect()
     assert digest.loss_chars == len(gap) and digest.loss_sha256 == hashlib.sha256(gap[::-1].encode()).hexdigest()
+
+
+def test_filters_judge_rows_without_ids(spark):
+    docs, labels = toxic_corpus(spark)
+    foul = docs.where("doc_id = 0").first().text
+    clean = docs.where("doc_id = 1").first().text
+    other = " ".join(f"other{n}" for n in range(30))
+    extra = documents(spark, [(None, foul, "a"), (None, clean, "a"), (None, other, "a"), (None, other, "b"), (7, foul, "a")])
+    both = docs.where("doc_id is not null").union(extra)
+    calm = drop_toxic(both, labels)
+    assert calm.schema == both.schema
+    assert sorted(r.text for r in calm.where("doc_id is null").collect()) == sorted([clean, other, other])
+    assert calm.where("doc_id = 7").count() == 1  # the toxic row goes, the clean one with its id stays
+    kept = drop_near_duplicates(calm)
+    assert [r.text for r in kept.where("doc_id is null").collect()] == [other]
+    assert kept.where(kept.text == clean).count() == 1
+
+
+def test_empty_tables(spark, scratch_dir):
+    docs, labels = documents(spark, []), toxic_corpus(spark)[1]
+    talks = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    for result in (toxicity_scores(docs, labels), drop_toxic(docs, labels), near_duplicate_groups(docs), drop_near_duplicates(docs),
+                   mix_documents(docs), pack_documents(docs), conversation_digests(format_conversations(talks))):
+        assert result.collect() == []
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
