@@ -216,3 +216,20 @@ def test_empty_tables(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     labels.write.parquet(f"{scratch_dir}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).collect() == []
+
+
+def test_positions_and_attention_follow_each_conversation(spark):
+    """Seen from its last turn, each conversation reads as if it stood alone."""
+    rng = random.Random(12)
+    talks = {c: [(("user", "assistant")[n % 2], f"text {rng.randrange(2)}") for n in range(rng.randint(1, 6))] for c in range(60)}
+    rows = [(c, n, *turn) for c, turns in talks.items() for n, turn in enumerate(turns)]
+    sequences = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), max_tokens=200)
+    alone = {}
+    for r in sequences.collect():
+        for talk in r.conversations:
+            last = r.turns[talk.last]
+            seen = [i for span in [*last.attends, last] for i in range(span.start, span.end)]
+            assert [r.positions[i] for i in seen] == list(range(len(seen)))
+            said = tuple(talks.pop(talk.conv_id))
+            assert alone.setdefault(said, [r.ids[i] for i in seen]) == [r.ids[i] for i in seen]
+    assert not talks and len({str(ids) for ids in alone.values()}) == len(alone)
