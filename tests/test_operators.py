@@ -343,6 +343,15 @@ def test_spread_join_keeps_all_rows_of_a_hot_key(spark):
     assert joined.columns == ["id", "k", "n"]
 
 
+def test_spread_join_does_not_broadcast_the_repeated_table(spark):
+    from moodwire.operators.joins import join_spread
+    rows = spark.range(100).withColumn("k", F.col("id") % 7)
+    joined = join_spread(rows, rows.groupBy("k").agg(F.count("*").alias("n")), ["k"], "id")
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_latest_per_key_picks_greatest_order(spark):
     df = spark.createDataFrame([(1, 5, 9, "x"), (1, 5, 10, "y"), (2, 1, 1, None)], "k int, a int, b int, v string")
     got = {r.k: r.v for r in latest_per_key(df, ["k"], ["a", "b"], ["v"]).collect()}
