@@ -1,5 +1,8 @@
 """Catching up with a backlog, hourly loads and the merged batch and live view."""
 
+import itertools
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +45,20 @@ def test_a_batch_that_fails_after_its_feed_write_is_not_repeated(spark, sf001, s
     assert backlog.batch_log(spark, scratch_dir).read().agg(F.sum("kept")).first()[0] == kept.count()
 
 
+def test_batches_are_scored_side_by_side(spark, sf001, scratch_dir, monkeypatch):
+    plain, both_begun, calls = backlog.scored_topic_stream, threading.Barrier(2), itertools.count()
+
+    def score(batch, model):
+        if next(calls) < 2:
+            both_begun.wait(60)
+        return plain(batch, model)
+
+    monkeypatch.setattr(backlog, "scored_topic_stream", score)
+    log = streams.catch_up_backlog(spark, sf001, 400, scratch_dir).orderBy("batch").collect()
+    assert [r.batch for r in log] == list(range(1, len(log) + 1)) and next(calls) == len(log)
+    assert sum(r.rows for r in log) == common.table(spark, sf001, "statuses").count()
+
+
 @pytest.mark.parametrize("cut", [streams.DEFAULT_CUT, "2026-03-02T01:30:00Z", "2020-01-01T00:00:00Z"])
 def test_merged_view_counts_every_post_once(spark, sf01, cut):
     view = streams.lambda_sentiment_view(spark, sf01, cut).cache()
