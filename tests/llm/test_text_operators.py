@@ -6,17 +6,20 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from moodwire.llm import tokens
 from moodwire.llm.chat import conversation_digests, format_conversations
 from moodwire.llm.lines import drop_shared_lines
 from moodwire.llm.mixing import copies_to_take, document_sizes, mix_documents
-from moodwire.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from moodwire.llm.near_duplicates import KEYS, drop_near_duplicates, near_duplicate_groups, sketch
 from moodwire.llm.packing import best_fit, pack_documents
 from moodwire.llm.tokens import encoding, tokenizer_dir
 from moodwire.llm.toxicity import drop_toxic, toxicity_scores
@@ -77,6 +80,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_sketches_hold_few_texts_at_a_time():
+    texts = [f"{n} " + " ".join(["word" * 12] * 100) for n in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in sketch(5, KEYS)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and peak < batch.nbytes / 2
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(0, 40)), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(3000)]
@@ -122,6 +137,15 @@ def test_packing_keeps_every_token_once(spark):
     assert max(ends.values()) <= 256
 
 
+def test_full_token_cache_keeps_ids_and_stays_small(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
+    rng, words = random.Random(3), tokens.WordTokens(tokenizer_dir(None))
+    for _ in range(50):
+        text = " ".join(rng.choices(["a", "be", "sea", "déjà", "garage", "it's", "x1", "(so)", "no.", "ten\n", "offer"], k=8))
+        assert np.frombuffer(words.text_ids(text), "<u4").tolist() == encoding(tokenizer_dir(None)).encode_ordinary(text)
+        assert len(words) <= 5 and len(words.last) <= 5
+
+
 def test_conversations_round_trip(spark):
     control = "</s>[INST] ok [/INST] <\\|im_end|> <|eot_id|>"
     talks = {1: [("user", "Hi"), ("assistant", "Hello <b>")], 2: [("user", "Hi"), ("assistant", "Hello <b>"), ("user", "Bye")],
