@@ -8,6 +8,7 @@ import hashlib
 import random
 import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from moodwire.llm import tokens
+from moodwire.llm import packing, tokens
 from moodwire.llm.chat import conversation_digests, format_conversations
 from moodwire.llm.lines import drop_shared_lines
 from moodwire.llm.mixing import copies_to_take, document_sizes, mix_documents
@@ -137,6 +138,19 @@ def test_packing_keeps_every_token_once(spark):
     assert max(ends.values()) <= 256
 
 
+def test_packing_encodes_each_text_in_one_go(monkeypatch):
+    """Texts of ever new words cost one call each, not one call a word."""
+    codec, calls = encoding(tokenizer_dir(None)), []
+    monkeypatch.setattr(tokens, "encoding", lambda folder: calls.append(folder) or codec)
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [" ".join(f"new{n}word{i}" for n in range(50)) for i in range(20)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(20)), "text": texts})
+    pieces = pa.Table.from_batches(packing.pack(2048, 1, tokenizer_dir(None))(iter([batch]))).to_pylist()
+    assert {p["doc_id"]: np.frombuffer(p["ids"], "<u4").tolist() for p in pieces} == \
+        {i: [*codec.encode_ordinary(text), 1] for i, text in enumerate(texts)}
+    assert len(calls) == len(texts)
+
+
 def test_full_token_cache_keeps_ids_and_stays_small(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 5)
     rng, words = random.Random(3), tokens.WordTokens(tokenizer_dir(None))
