archive_feed: parse each training line once while the classifier is fitted

Symptom: archive_feed read and parsed all training lines three times before it could score a post: once to check labels and twice to fit.
Evidence: 0.10 GB of input gave 2,546,681 rows read and 514 task seconds per GB; the two longest stages were both passes of the fit over the same CSV lines.
Fix: the parsed examples stay on the executors' disks until the fit is done, so its later passes read them there. Partitions and row order stay as they were, and so does the fitted model.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 485 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 14.68 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3160 -> 1915 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 57.92 -> 57.45 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 772 -> 638 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 14.68 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import threading
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,12 +47,20 @@ def train_examples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sentiment_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The classifier fitted on every valid training line of ``base_dir``."""
+    """The classifier fitted on every valid training line of ``base_dir``.
+
+    Fitting reads its examples several times.  They stay on the executors' disks
+    until it is done, so each line is parsed once.
+    """
     key = _inputs_key(spark, base_dir, "training_lines", "stop_words")
     with _lock:
         model = _models.get(key)
     if model is None:
-        model = fit_sentiment_model(train_examples(spark, base_dir), stop_words(spark, base_dir))
+        examples = train_examples(spark, base_dir).persist(StorageLevel.DISK_ONLY)
+        try:
+            model = fit_sentiment_model(examples, stop_words(spark, base_dir))
+        finally:
+            examples.unpersist()
         with _lock:
             _models[key] = model
     return model

@@ -22,6 +22,20 @@ def test_train_model_fits_the_training_lines(spark, sf01, scratch_dir):
     assert len(out) == training.ingest_training_csv(spark, sf01, f"{scratch_dir}/ingest").count()
 
 
+def test_each_training_line_is_parsed_once(spark, sf001, monkeypatch):
+    examples, parsed = common.train_examples(spark, sf001), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(common, "train_examples", lambda *_: examples.mapInPandas(counted, examples.schema))
+    monkeypatch.setattr(common, "_models", {})
+    common.sentiment_model(spark, sf001)
+    assert parsed.value == examples.count() > 0
+
+
 def test_fit_holdout_generalises(spark, sf01):
     out = training.fit_holdout(spark, sf01).toPandas()
     assert (out.line_id % 5 == 0).all()
