canned_text_authors: shuffle only texts that an author may have repeated

Symptom: canned_text_authors shuffled every post's text twice, to keep a few dozen texts in the end.
Evidence: 0.08 GB of posts gave 213 MB of shuffle and 106 task seconds per GB; 1,205,738 groups went through both exchanges and 35 were left.
Fix: rows are first counted by a 64-bit hash of author and text. Only posts whose hash occurs often enough are then grouped by the text itself, so a shared hash changes no result. Spark broadcasts the list of hashes only while it is below its broadcast limit, and joins by shuffle beyond it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 224 -> 141 s, shuffle 2.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.23 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 668 -> 444 s, shuffle 13.03 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 7.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 268 -> 184 s, shuffle 2.15 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.22 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -179,8 +179,17 @@ def retweet_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def canned_text_authors(spark: SparkSession, base_dir: str, min_posts: int = 5) -> DataFrame:
     """Authors posting one exact text under at least ``min_posts`` distinct
-    statuses, such as automated accounts."""
+    statuses, such as automated accounts.
+
+    Most texts are posted once.  Counting rows by a hash of author and text
+    leaves these out, so only texts that may be repeated often enough are
+    shuffled.  Texts that share a hash stay in together and are counted apart.
+    """
     s = statuses(spark, base_dir).where(F.col("text").isNotNull())
+    author_text = F.xxhash64("user_id", "text")
+    repeated = store_step(s.groupBy(author_text.alias("author_text")).agg(F.count("*").alias("rows"))
+                          .where(F.col("rows") >= min_posts).select("author_text"), "repeated-texts")
+    s = s.join(repeated, author_text == F.col("author_text"), "left_semi")
     per_status = s.groupBy("user_id", "text", "status_id").agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last"))
     return (per_status.groupBy("user_id", "text")
