op13_hard_negatives: sort only the scores that can match, not whole score tables

Symptom: the search for hard negatives spent most of its Python time picking the best five scores of each query.
Evidence: a profile of the second search showed 13.0 s in its workers; 4.6 s of it went into partitioning and copying tables of up to 1,030 x 8,225 scores of which few lie in a query's window, and over 2 s into matching leaf lists query by query.
Fix: scores that lie in a window are sorted directly while they are few; only many are cut down first. Visited leaves are marked in one table.
Effect: at 0.6 GB of input CPU 244 -> 244 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2324 -> 1553 s, shuffle 16.60 -> 16.60 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 381 -> 381 MB; with hot keys, at 0.6 GB of input CPU 246 -> 203 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -45,12 +45,12 @@ class Spans:
 
 def best_of_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of the ``k`` largest scores of each row, ties to the
-    smaller id; minus infinity never counts."""
-    if scores.shape[1] > k:
-        least = np.partition(scores, -k, axis=1)[:, -k]
-        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-    else:
-        row, column = np.nonzero(scores > -np.inf)
+    smaller id; minus infinity never counts.  Few scores are sorted as they are,
+    many are first cut down to those that can be among the largest."""
+    real = scores > -np.inf
+    if np.count_nonzero(real) > 8 * k * len(scores):
+        real &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+    row, column = np.nonzero(real)
     order = np.lexsort((ids[column], -scores[row, column], row))
     row, column = row[order], column[order]
     place = np.arange(len(row)) - np.searchsorted(row, row)
@@ -64,9 +64,10 @@ def leaves_top_k(k: int, products: Callable, kind: str, allowed: Callable | None
         rows = rows.sort_values("leaf", kind="stable", ignore_index=True)
         asked, data = same_width(matrix(queries["vector"]), matrix(rows["vector"]))
         leaves, starts = np.unique(rows["leaf"].to_numpy(), return_index=True)
-        visits = np.zeros((len(queries), len(leaves)), dtype=bool)
+        visits = np.zeros((len(queries), leaves[-1] + 1), dtype=bool)
         for row, chosen in zip(visits, queries["leaves"]):
-            row[:] = np.isin(leaves, chosen)
+            row[chosen[chosen < len(row)]] = True
+        visits = visits[:, leaves]
         blocks = []
         for at, (start, end) in enumerate(zip(starts, np.append(starts[1:], len(rows)))):
             who = np.flatnonzero(visits[:, at])

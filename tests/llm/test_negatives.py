@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from moodwire.llm import leaf_search
 from moodwire.llm.negatives import HyperplaneTree, distances, hard_negatives
 
 ROWS = "vec_id long, embedding array<float>, label int, score string"
@@ -55,6 +57,19 @@ def test_tree_leaves_out_only_what_cannot_match():
     assert visited.mean() < 0.5
 
 
+@pytest.mark.parametrize("share", [0.0, 0.01, 1.0])
+def test_best_scores_of_each_row(share, monkeypatch):
+    rng = np.random.default_rng(5)
+    scores = np.where(rng.random((30, 2000)) < share, rng.integers(50, size=(30, 2000)), -np.inf)
+    ids, partition, cut = rng.permutation(2000), np.partition, []
+    monkeypatch.setattr(leaf_search.np, "partition", lambda *args, **axis: cut.append(1) or partition(*args, **axis))
+    row, column = leaf_search.best_of_rows(scores, ids, 5)
+    expected = [(i, j) for i, line in enumerate(scores)
+                for j in sorted(np.flatnonzero(line > -np.inf), key=lambda j: (-line[j], ids[j]))[:5]]
+    assert list(zip(row, column)) == expected
+    assert len(cut) == (share == 1)  # a few scores are found without ordering all
+
+
 def test_no_rows_or_no_anchors(spark):
     table = spark.createDataFrame([(1, [1.0], 0, "x"), (2, [1.0], 0, "x"), (3, [1.0], 1, "x")], ROWS)
     assert hard_negatives(table.limit(0), table).count() == 0
